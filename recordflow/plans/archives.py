@@ -51,7 +51,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed inbox files (subdirectory entries removed): path, length, content."""
+    """Listed inbox files (subdirectory entries removed): path, length, content.
+
+    Sizes are always taken from the bytes themselves, never from ``length``.
+    """
     return load_table(spark, data_dir, SMALL_FILES).where(F.col("content").isNotNull())
 
 
@@ -115,7 +118,7 @@ def compact_small_files(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or run_dir(spark, "compact_small_files")
     files = listed_files(spark, data_dir)
-    pack(files, f"{out}/archives", name_col="path", bytes_col="content", size_col="length",
+    pack(files, f"{out}/archives", name_col="path", bytes_col="content",
          target_bytes=target_bytes, input_paths=[table_path(data_dir, SMALL_FILES)])
     return manifest(files, "path", "content")
 
@@ -132,7 +135,7 @@ def compact_by_directory(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or run_dir(spark, "compact_by_directory")
     files = listed_files(spark, data_dir).withColumn("directory", parent_directory("path"))
     summary = files.groupBy("directory").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
+        F.count(F.lit(1)).alias("files"), F.sum(F.octet_length("content")).cast("long").alias("bytes")
     ).withColumn("dir_key", F.substring(F.sha2("directory", 256), 1, 16))
     parts = summary.select(
         "directory", "dir_key", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).alias("_parts")
@@ -169,7 +172,7 @@ def archive_round_trip_check(spark: SparkSession, data_dir: str, out: str | None
     """
     out = out or run_dir(spark, "archive_round_trip_check")
     files = listed_files(spark, data_dir)
-    pack(files, f"{out}/archives", name_col="path", bytes_col="content", size_col="length",
+    pack(files, f"{out}/archives", name_col="path", bytes_col="content",
          input_paths=[table_path(data_dir, SMALL_FILES)])
     source = manifest(files, "path", "content").groupBy("fileName", "md5", "bytes").agg(F.count(F.lit(1)).alias("n_src"))
     back = manifest(read_archives(spark, f"{out}/archives")).groupBy("fileName", "md5", "bytes").agg(
@@ -305,7 +308,7 @@ def file_size_quantiles(spark: SparkSession, data_dir: str, probabilities: Seque
     """Approximate percentiles of listed file sizes (rank error 1/10000 of n)."""
     ps = [float(p) for p in probabilities]
     q = listed_files(spark, data_dir).agg(
-        F.percentile_approx("length", F.array(*[F.lit(p) for p in ps]), QUANTILE_ACCURACY).alias("q")
+        F.percentile_approx(F.octet_length("content"), F.array(*[F.lit(p) for p in ps]), QUANTILE_ACCURACY).alias("q")
     )
     return q.select(F.posexplode("q").alias("i", "bytes")).select(
         F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("i") + 1).alias("p"), F.col("bytes").cast("long")
@@ -395,7 +398,7 @@ def archive_word_count(spark: SparkSession, data_dir: str, out: str | None = Non
 def pack_and_count_words(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pack the listed files, then count words over the archives read back."""
     out = out or run_dir(spark, "pack_and_count_words")
-    pack(listed_files(spark, data_dir), f"{out}/archives", name_col="path", bytes_col="content", size_col="length",
+    pack(listed_files(spark, data_dir), f"{out}/archives", name_col="path", bytes_col="content",
          input_paths=[table_path(data_dir, SMALL_FILES)])
     counts = word_counts(read_archives(spark, f"{out}/archives"), "context")
     write_word_counts(counts, f"{out}/word_count", input_paths=[f"{out}/archives"])
@@ -477,3 +480,55 @@ def word_count_merge(spark: SparkSession, data_dir: str, table: str | None = Non
     files = listed_files(spark, data_dir)
     key = files_batch_key(files, "path", "content")
     return merge_word_counts(spark, table, word_counts(files, "content"), f"new-{key}", inputs)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their names.
+
+LISTED_FILE_MANIFEST_SQL = """
+SELECT path AS fileName, md5(content) AS md5, octet_length(content) AS bytes FROM small_files WHERE content IS NOT NULL
+"""
+
+ROUND_TRIP_SQL = """
+SELECT path AS fileName, md5(content) AS md5_source, octet_length(content) AS bytes_source,
+       md5(content) AS md5_archive, octet_length(content) AS bytes_archive, true AS same
+FROM small_files WHERE content IS NOT NULL
+"""
+
+STORED_RECORD_MANIFEST_SQL = """
+SELECT file_name AS fileName, md5(context) AS md5, octet_length(context) AS bytes FROM packed_files
+"""
+
+FILES_BY_DIRECTORY_SQL = """
+SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, count(*) AS files, sum(octet_length(content)) AS bytes
+FROM small_files WHERE content IS NOT NULL GROUP BY directory
+"""
+
+LISTING_AUDIT_SQL = """
+SELECT path, kind FROM (
+  SELECT path,
+         CASE WHEN content IS NULL THEN 'directory'
+              WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[._]') THEN 'hidden'
+              WHEN octet_length(content) = 0 THEN 'empty' END AS kind
+  FROM small_files)
+WHERE kind IS NOT NULL
+"""
+
+DUPLICATE_CONTENT_SQL = """
+SELECT md5(content) AS md5, max(octet_length(content)) AS bytes, count(DISTINCT path) AS paths, min(path) AS first_path
+FROM small_files WHERE content IS NOT NULL GROUP BY md5(content) HAVING count(DISTINCT path) >= 2
+"""
+
+ALREADY_ARCHIVED_SQL = """
+SELECT s.path, md5(s.content) AS md5, octet_length(s.content) AS bytes, p.n AS archived_copies
+FROM small_files s JOIN (SELECT md5(context) AS m, count(*) AS n FROM packed_files GROUP BY m) p
+  ON md5(s.content) = p.m
+WHERE s.content IS NOT NULL
+"""
+
+LATEST_PACKED_VERSION_SQL = """
+WITH r AS (SELECT archive, record_no, file_name, md5(context) AS md5 FROM packed_files),
+g AS (SELECT file_name, count(*) AS versions, count(DISTINCT md5) AS contents FROM r GROUP BY file_name),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY archive DESC, record_no DESC) = 1)
+SELECT l.file_name, l.archive, l.record_no, l.md5, g.versions, g.contents FROM l JOIN g USING (file_name)
+"""

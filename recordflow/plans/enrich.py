@@ -178,3 +178,64 @@ def incremental_enrich_since(
         .parquet(f"{out}/cutoffs/since={cutoff.replace(' ', 'T').replace(':', '')}")
     )
     return read_avro(spark, part, USER_ACTION_LOG)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their
+# names. They restate what the jobs return and serve as independent checks.
+
+
+def _tokens_sql(col: str) -> str:
+    trimmed = f"regexp_replace({col}, '[ \\t\\n\\x0B\\f\\r]+$', '')"
+    return (
+        f"CASE WHEN {col} = '' THEN [''] WHEN {trimmed} = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array({trimmed}, '[ \\t\\n\\x0B\\f\\r]') END"
+    )
+
+
+_HOUR_SQL = (
+    "try_strptime(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})/hr=(\\d{2})', 1) || ' ' || "
+    "regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})/hr=(\\d{2})', 2), '%Y-%m-%d %H')"
+)
+
+VALID_LINES_SQL = f"""
+WITH action_tokens AS (
+  SELECT path, "offset", line, file_mtime, {_tokens_sql('line')} AS t FROM action_lines),
+profile_tokens AS (
+  SELECT path, "offset", line, file_mtime, {_tokens_sql('line')} AS t FROM profile_lines),
+actions AS (
+  SELECT path, "offset", file_mtime, {_HOUR_SQL} AS hour,
+         t[1] AS userName, t[2] AS actionType, t[3] AS ipAddress
+  FROM action_tokens WHERE len(t) >= 3 AND t[3] <> ''),
+profiles AS (
+  SELECT path, "offset", file_mtime, t[1] AS userName, t[2] AS gender, t[3] AS provience
+  FROM profile_tokens WHERE len(t) >= 3 AND t[3] <> ''),
+enriched AS (
+  SELECT a.userName, a.actionType, a.ipAddress, CAST(p.gender = 'man' AS INTEGER) AS gender,
+         p.provience, a.hour, a.file_mtime
+  FROM actions a JOIN profiles p ON a.userName = p.userName)
+"""
+
+ENRICHED_RECORDS_SQL = VALID_LINES_SQL + "SELECT userName, actionType, ipAddress, gender, provience FROM enriched"
+
+ENRICHED_SINCE_CUTOFF_SQL = VALID_LINES_SQL + (
+    "SELECT userName, actionType, ipAddress, gender, provience FROM enriched "
+    f"WHERE file_mtime > TIMESTAMPTZ '{DEFAULT_CUTOFF}+00'"
+)
+
+REJECTED_LINES_SQL = VALID_LINES_SQL + """
+SELECT 'action' AS source, path, "offset", line,
+       CASE WHEN len(t) < 3 THEN 'too_few_fields' ELSE 'empty_third_field' END AS reason
+FROM action_tokens WHERE len(t) < 3 OR t[3] = ''
+UNION ALL
+SELECT 'profile' AS source, path, "offset", line,
+       CASE WHEN len(t) < 3 THEN 'too_few_fields' ELSE 'empty_third_field' END AS reason
+FROM profile_tokens WHERE len(t) < 3 OR t[3] = ''
+"""
+
+TAGGED_LINES_SQL = """
+SELECT path, "offset", line,
+       CASE WHEN contains(path, 'user-logs-large.txt') THEN 'userLogsLarge'
+            WHEN contains(path, 'user_info.txt') THEN 'userinfo' END AS source
+FROM (SELECT path, "offset", line FROM action_lines UNION ALL SELECT path, "offset", line FROM profile_lines)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.paths import log_hour
-from recordflow.operators.parse import line_problem
 from recordflow.functions.text import split_whitespace
+from recordflow.operators.parse import line_problem
+from recordflow.plans.enrich import VALID_LINES_SQL
 from recordflow.sources.tables import ACTION_LINES, PROFILE_LINES, load_table
 
 # A file is late when it lands more than this many seconds after its hour ends.
@@ -50,3 +51,28 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000))
         .select("path", "hour", "file_mtime", "delay_seconds", "lines")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their names.
+
+LATE_FILES_SQL = """
+WITH f AS (
+  SELECT path, max(file_mtime) AS file_mtime, count(DISTINCT "offset") AS lines,
+         try_strptime(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})/hr=(\\d{2})', 1) || ' ' ||
+                      regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})/hr=(\\d{2})', 2), '%Y-%m-%d %H') AS hour
+  FROM action_lines GROUP BY path)
+SELECT path, hour, file_mtime,
+       CAST(floor((epoch_us(file_mtime) - epoch_us(hour) - 3600000000) / 1000000) AS BIGINT) AS delay_seconds, lines
+FROM f WHERE epoch_us(file_mtime) - epoch_us(hour) - 3600000000 > 3600000000
+"""
+
+LOG_FILE_INVENTORY_SQL = VALID_LINES_SQL + """
+SELECT 'action' AS source, path, max(file_mtime) AS file_mtime, count(*) AS "rows", count(DISTINCT "offset") AS lines,
+       count(DISTINCT CASE WHEN len(t) < 3 OR t[3] = '' THEN "offset" END) AS invalid_lines
+FROM action_tokens GROUP BY path
+UNION ALL
+SELECT 'profile' AS source, path, max(file_mtime) AS file_mtime, count(*) AS "rows", count(DISTINCT "offset") AS lines,
+       count(DISTINCT CASE WHEN len(t) < 3 OR t[3] = '' THEN "offset" END) AS invalid_lines
+FROM profile_tokens GROUP BY path
+"""

@@ -9,7 +9,7 @@ from recordflow.functions.paths import log_day
 from recordflow.operators.aggregate import top_by_count
 from recordflow.operators.encode import indicator
 from recordflow.operators.graph import linked_groups
-from recordflow.plans.enrich import parse_actions, parse_profiles
+from recordflow.plans.enrich import VALID_LINES_SQL, parse_actions, parse_profiles
 from recordflow.session import run_dir
 from recordflow.sinks.guard import guard_write
 from recordflow.sources.tables import ACTION_LINES, PROFILE_LINES, load_table, table_path
@@ -176,3 +176,67 @@ def profile_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | Non
     table = table or f"{run_dir(spark, 'profile_snapshot_upsert')}/profiles"
     snapshot = upsert_profiles(spark, _profiles(spark, data_dir), table, [table_path(data_dir, PROFILE_LINES)])
     return snapshot.select("userName", "gender", "gender_code", "provience", "file_mtime")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their names.
+
+ACTIONS_BY_TYPE_SQL = VALID_LINES_SQL + "SELECT actionType, count(*) AS lines FROM actions GROUP BY actionType"
+
+USERS_WITHOUT_PROFILE_SQL = VALID_LINES_SQL + """
+SELECT userName, count(*) AS lines FROM actions a
+WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.userName = a.userName) GROUP BY userName
+"""
+
+PROFILES_WITHOUT_ACTIONS_SQL = VALID_LINES_SQL + """
+SELECT userName, count(*) AS profiles FROM profiles p
+WHERE NOT EXISTS (SELECT 1 FROM actions a WHERE a.userName = p.userName) GROUP BY userName
+"""
+
+USERS_WITH_SEVERAL_PROFILES_SQL = VALID_LINES_SQL + """
+SELECT userName, count(*) AS profiles, count(DISTINCT provience) AS provinces, count(DISTINCT gender) AS genders
+FROM profiles GROUP BY userName HAVING count(*) >= 2
+"""
+
+JOIN_FANOUT_BY_USER_SQL = VALID_LINES_SQL + """
+SELECT userName, a.n AS action_rows, p.n AS profile_rows, a.n * p.n AS enriched_rows
+FROM (SELECT userName, count(*) AS n FROM actions GROUP BY userName) a
+JOIN (SELECT userName, count(*) AS n FROM profiles GROUP BY userName) p USING (userName)
+"""
+
+TOP_USERS_BY_ACTIONS_SQL = VALID_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, userName) AS INTEGER) AS rank, userName, lines
+FROM (SELECT userName, count(*) AS lines FROM actions GROUP BY userName)
+QUALIFY rank <= 20
+"""
+
+ADDRESSES_PER_USER_SQL = VALID_LINES_SQL + """
+SELECT userName, count(DISTINCT ipAddress) AS addresses, count(*) AS lines FROM actions GROUP BY userName
+"""
+
+USERS_PER_ADDRESS_SQL = VALID_LINES_SQL + """
+SELECT ipAddress, count(DISTINCT userName) AS users, count(*) AS lines FROM actions GROUP BY ipAddress
+"""
+
+GENDER_VALUE_AUDIT_SQL = VALID_LINES_SQL + """
+SELECT gender, CAST(gender = 'man' AS INTEGER) AS gender_code, count(*) AS "rows", count(DISTINCT userName) AS users
+FROM profiles GROUP BY gender
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = VALID_LINES_SQL + """
+SELECT userName, count(*) AS lines, count(DISTINCT actionType) AS actions, count(DISTINCT ipAddress) AS addresses,
+       min(hour) AS first_hour, max(hour) AS last_hour
+FROM actions GROUP BY userName
+"""
+
+DAILY_ACTIVE_USERS_SQL = VALID_LINES_SQL + """
+SELECT CAST(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS day,
+       count(DISTINCT userName) AS users, count(*) AS lines
+FROM actions GROUP BY day
+"""
+
+LATEST_PROFILE_PER_USER_SQL = VALID_LINES_SQL + """
+SELECT userName, gender, CAST(gender = 'man' AS INTEGER) AS gender_code, provience, file_mtime
+FROM profiles
+QUALIFY row_number() OVER (PARTITION BY userName ORDER BY file_mtime DESC, path DESC, "offset" DESC) = 1
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.operators.encode import indicator
-from recordflow.plans.enrich import _inputs, parse_actions, parse_profiles, write_enriched
+from recordflow.plans.enrich import VALID_LINES_SQL, _inputs, parse_actions, parse_profiles, write_enriched
 from recordflow.schemas import USER_ACTION_LOG
 from recordflow.session import run_dir
 from recordflow.sinks.text import write_key_values
@@ -179,3 +179,28 @@ def approx_visits_from_sample(
         .where(F.col("kept") > 0)
         .select("provience", (F.col("kept") / F.lit(fraction)).alias("visits_est"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables registered as views under their names.
+
+VISITS_BY_PROVINCE_SQL = VALID_LINES_SQL + "SELECT provience, count(*) AS visits FROM enriched GROUP BY provience"
+
+VISITS_NUMBERED_BY_PROVINCE_SQL = VALID_LINES_SQL + """
+SELECT row_number() OVER (ORDER BY provience) AS line_no, provience, visits
+FROM (SELECT provience, count(*) AS visits FROM enriched GROUP BY provience)
+"""
+
+VISITS_BY_PROVINCE_AND_ACTION_SQL = VALID_LINES_SQL + (
+    "SELECT provience, actionType, count(*) AS visits FROM enriched GROUP BY provience, actionType"
+)
+
+VISITS_BY_GENDER_CODE_SQL = VALID_LINES_SQL + "SELECT gender, count(*) AS visits FROM enriched GROUP BY gender"
+
+HOURLY_VISITS_BY_PROVINCE_SQL = VALID_LINES_SQL + (
+    "SELECT hour, provience, count(*) AS visits FROM enriched GROUP BY hour, provience"
+)
+
+DISTINCT_VISITORS_BY_PROVINCE_SQL = VALID_LINES_SQL + (
+    "SELECT provience, count(DISTINCT userName) AS visitors, count(*) AS visits FROM enriched GROUP BY provience"
+)
