@@ -26,7 +26,7 @@ FILE_SCHEMA = T.StructType(
     ]
 )
 
-_LISTING_SCHEMA = "path string, modification_ms long, length long"
+_LISTING_SCHEMA = "path string, uri string, modification_ms long, length long"
 
 
 def _display_path(uri: str) -> str:
@@ -34,20 +34,30 @@ def _display_path(uri: str) -> str:
     return uri[len("file:"):] if uri.startswith("file:") else uri
 
 
+def _literal(path: str) -> str:
+    # File sources expand glob patterns; escape them so a name is taken literally.
+    out = path.replace("\\", "\\\\")
+    for ch in "[]{}*?":
+        out = out.replace(ch, "\\" + ch)
+    return out
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
-def list_directory(spark: SparkSession, directory: str) -> list[tuple[str, int, int, bool]]:
-    """Entries of one directory (not recursive): (uri, mtime ms, length, is_dir)."""
+def list_directory(spark: SparkSession, directory: str) -> list[tuple[str, str, int, int, bool]]:
+    """Entries of one directory (not recursive): (path, encoded uri, mtime ms, length, is_dir)."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(directory)
     fs = path.getFileSystem(hconf)
     entries = []
     for status in fs.listStatus(path):
+        p = status.getPath()
         entries.append(
-            (status.getPath().toString(), int(status.getModificationTime()), int(status.getLen()), bool(status.isDirectory()))
+            (p.toString(), p.toUri().toString(), int(status.getModificationTime()), int(status.getLen()),
+             bool(status.isDirectory()))
         )
     return entries
 
@@ -55,16 +65,20 @@ def list_directory(spark: SparkSession, directory: str) -> list[tuple[str, int,
 def _read_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyarrow import fs as pafs
 
+    local = pafs.LocalFileSystem()
     for batch in batches:
-        uris = batch.column("path").to_pylist()
+        paths = batch.column("path").to_pylist()
         contents = []
-        for uri in uris:
-            filesystem, inner = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + _display_path(uri))
+        for path, uri in zip(paths, batch.column("uri").to_pylist()):
+            if path.startswith("file:"):
+                filesystem, inner = local, _display_path(path)
+            else:
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
             with filesystem.open_input_stream(inner) as stream:
                 contents.append(stream.read())
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([_display_path(u) for u in uris], pa.string()),
+                pa.array([_display_path(p) for p in paths], pa.string()),
                 pa.array(
                     [None if ms is None else ms * 1000 for ms in batch.column("modification_ms").to_pylist()],
                     pa.timestamp("us", tz="UTC"),
@@ -93,9 +107,10 @@ def read_files(spark: SparkSession, directories: str | Sequence[str]) -> DataFra
     dirs = [directories] if isinstance(directories, str) else list(directories)
     frames: list[DataFrame] = []
     for directory in dirs:
-        entries = [e for e in list_directory(spark, directory) if not e[3]]
-        ordinary = [uri for uri, _, length, _ in entries if length > 0 and not _is_hidden(uri.rsplit("/", 1)[-1])]
-        others = [(uri, ms, length) for uri, ms, length, _ in entries if uri not in set(ordinary)]
+        entries = [e for e in list_directory(spark, directory) if not e[4]]
+        is_ordinary = [length > 0 and not _is_hidden(path.rsplit("/", 1)[-1]) for path, _, _, length, _ in entries]
+        ordinary = [_literal(path) for (path, _, _, _, _), keep in zip(entries, is_ordinary) if keep]
+        others = [(path, uri, ms, length) for (path, uri, ms, length, _), keep in zip(entries, is_ordinary) if not keep]
         if ordinary:
             frames.append(
                 spark.read.format("binaryFile")
