@@ -31,10 +31,14 @@ LINE_COLUMNS = ("path", "offset", "line", "file_mtime")
 
 
 def parse_actions(action_lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
-    """Valid action lines as (path, offset, file_mtime, hour, userName, actionType, ipAddress)."""
-    keep = [c for c in ("path", "offset", "file_mtime") if c in action_lines.columns]
+    """Valid action lines as (path, offset, file_mtime, hour, userName, actionType, ipAddress).
+
+    ``hour`` is the log hour named by the path; an existing ``hour`` column
+    (for example one carrying a streaming watermark) is kept as it is.
+    """
+    keep = [c for c in ("path", "offset", "file_mtime", "hour") if c in action_lines.columns]
     parsed = parse_fields(action_lines, ACTION_FIELDS, on_malformed, keep=keep)
-    if "path" in parsed.columns:
+    if "path" in parsed.columns and "hour" not in parsed.columns:
         parsed = parsed.withColumn("hour", log_hour("path"))
     return parsed
 
