@@ -28,6 +28,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whitespace_to_tab(c: Column | str) -> Column:
+    """The text with each of the six whitespace characters replaced by a tab.
+
+    Splitting at one literal character is much cheaper than splitting at a
+    character class, and the token boundaries stay the same.
+    """
+    return F.translate(_col(c), WHITESPACE.replace("\t", ""), "\t" * (len(WHITESPACE) - 1))
+
+
 def split_whitespace(c: Column | str) -> Column:
     """Split text at every single whitespace character.
 
@@ -37,11 +46,11 @@ def split_whitespace(c: Column | str) -> Column:
     only of whitespace gives none.
     """
     text = _col(c)
-    trimmed = F.rtrim(text, F.lit(WHITESPACE))
+    trimmed = F.rtrim(whitespace_to_tab(text), F.lit("\t"))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast(T.ArrayType(T.StringType())))
-        .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1))
+        .otherwise(F.split(trimmed, "\t", -1))
     )
 
 

@@ -9,10 +9,11 @@ from recordflow.operators.join import hot_keys, join_on_key, join_small
 from recordflow.operators.parse import (
     ACTION_FIELDS,
     PROFILE_FIELDS,
+    field,
     line_problem,
     malformed_lines,
     parse_fields,
-    with_tokens,
+    with_problem,
 )
 from recordflow.operators.route import route
 from recordflow.operators.similarity import near_duplicate_pairs, word_sets
@@ -25,6 +26,7 @@ __all__ = [
     "conform",
     "count_by",
     "expand_counts",
+    "field",
     "explode_tokens",
     "hot_keys",
     "indicator",
@@ -39,7 +41,7 @@ __all__ = [
     "tokens_of_bytes",
     "top_by_count",
     "union_all",
-    "with_tokens",
+    "with_problem",
     "word_counts",
     "word_sets",
 ]

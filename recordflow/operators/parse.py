@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import split_whitespace
+from recordflow.functions.text import whitespace_to_tab
 
 # Field names of the two line formats, in token order.
 ACTION_FIELDS = ("userName", "actionType", "ipAddress")
@@ -17,21 +17,31 @@ TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_THIRD_FIELD = "empty_third_field"
 
 
-def line_problem(tokens: Column, width: int = 3) -> Column:
-    """Why a tokenized line is unusable, or null when it is fine.
+def line_problem(line: Column, width: int = 3) -> Column:
+    """Why a line is unusable as a record of ``width`` fields, or null when it is fine.
 
-    A line needs ``width`` tokens and its last used token must not be empty;
-    extra tokens are ignored and empty leading tokens are allowed.
+    Splitting at every whitespace character and dropping trailing empty
+    tokens, a line needs ``width`` tokens and its last used token must not be
+    empty; extra tokens are ignored and empty leading tokens are allowed. The
+    test runs on the tab-folded line with two cached patterns, without
+    building the token array.
     """
-    return (
-        F.when(F.size(tokens) < width, F.lit(TOO_FEW_FIELDS))
-        .when(F.get(tokens, width - 1) == "", F.lit(EMPTY_THIRD_FIELD))
-    )
+    folded = whitespace_to_tab(line)
+    prefix = "(?:[^\\t]*\\t){%d}" % (width - 1)
+    has_width = folded.rlike("(?s)^" + prefix + ".*[^\\t]")
+    last_filled = folded.rlike("^" + prefix + "[^\\t]")
+    return F.when(~has_width, F.lit(TOO_FEW_FIELDS)).when(~last_filled, F.lit(EMPTY_THIRD_FIELD))
+
+
+def field(line: Column, index: int) -> Column:
+    """Token ``index`` (from 0) of a line split at every whitespace character."""
+    folded = whitespace_to_tab(line)
+    return F.substring_index(F.substring_index(folded, "\t", index + 1), "\t", -1)
 
 
-def with_tokens(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_tokens`` and ``_problem`` columns for the line column."""
-    return df.withColumn("_tokens", split_whitespace(line_col)).withColumn("_problem", line_problem(F.col("_tokens")))
+def with_problem(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add a ``_problem`` column for the line column."""
+    return df.withColumn("_problem", line_problem(F.col(line_col)))
 
 
 def parse_fields(
@@ -50,7 +60,7 @@ def parse_fields(
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    tokenized = with_tokens(df, line_col)
+    tokenized = with_problem(df, line_col)
     if on_malformed == "fail":
         where = F.col("_problem")
         checked = tokenized.where(
@@ -60,11 +70,11 @@ def parse_fields(
         )
     else:
         checked = tokenized.where(F.col("_problem").isNull())
-    return checked.select(*keep, *[F.get(F.col("_tokens"), i).alias(name) for i, name in enumerate(names)])
+    return checked.select(*keep, *[field(F.col(line_col), i).alias(name) for i, name in enumerate(names)])
 
 
 def malformed_lines(df: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose line is unusable, with a ``reason`` column."""
-    return with_tokens(df, line_col).where(F.col("_problem").isNotNull()).select(
+    return with_problem(df, line_col).where(F.col("_problem").isNotNull()).select(
         *keep, F.col(line_col), F.col("_problem").alias("reason")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.paths import log_hour
-from recordflow.functions.text import split_whitespace
 from recordflow.operators.parse import line_problem
 from recordflow.plans.enrich import VALID_LINES_SQL
 from recordflow.sources.tables import ACTION_LINES, PROFILE_LINES, load_table
@@ -20,7 +19,7 @@ def _file_inventory(lines: DataFrame, source: str) -> DataFrame:
     per_line = lines.groupBy("path", "offset").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.max("file_mtime").alias("file_mtime"),
-        F.max(line_problem(split_whitespace("line")).isNotNull().cast("int")).alias("_invalid"),
+        F.max(line_problem(F.col("line")).isNotNull().cast("int")).alias("_invalid"),
     )
     return per_line.groupBy("path").agg(
         F.max("file_mtime").alias("file_mtime"),
