@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOUR_PATTERN = r"dt=(\d{4})-(\d{2})-(\d{2})/hr=(\d{2})"
+_HOUR_SEGMENT = r"dt=(\d{4}-\d{2}-\d{2}/hr=\d{2})"
 _DAY_PATTERN = r"dt=(\d{4}-\d{2}-\d{2})"
 
 
@@ -16,19 +16,14 @@ def _col(c: Column | str) -> Column:
 def log_hour(path: Column | str) -> Column:
     """UTC start of the hour named by the ``dt=YYYY-MM-DD/hr=HH`` segments of a path.
 
-    Built with an explicit UTC zone, so the instant does not depend on the
-    session time zone. Paths without the segments give null.
+    One pattern match extracts the segment and fixed positions give its
+    parts. The instant is counted in seconds from the epoch, so it does not
+    depend on the session time zone. Paths without the segments give null.
     """
-    p = _col(path)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(p, _HOUR_PATTERN, i).cast("int")
-
-    has = p.rlike(_HOUR_PATTERN)
-    return F.when(
-        has,
-        F.make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC")),
-    )
+    seg = F.regexp_extract(_col(path), _HOUR_SEGMENT, 1)
+    day = F.unix_date(F.substring(seg, 1, 10).cast("date")).cast("long")
+    hour = F.substring(seg, 15, 2).cast("long")
+    return F.when(seg != "", F.timestamp_seconds(day * 86400 + hour * 3600))
 
 
 def utc_timestamp(text: str) -> Column:

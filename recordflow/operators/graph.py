@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 200
 
 
-def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str, checkpoint_every: int = 1) -> DataFrame:
+def _materialize(df: DataFrame) -> DataFrame:
+    # Kept in memory (spilling to disk) so the checkpoint writes what was
+    # computed instead of computing it again; the checkpoint cuts the lineage.
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+
+
+def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """Group ``node`` values that are connected through shared ``via`` values.
 
     ``links`` holds (node, via) pairs: two nodes that share a ``via`` value are
@@ -19,27 +26,37 @@ def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str, check
     Returns (node, group) where group is the smallest node of its component
     in byte order; nodes without links form their own group.
 
-    Each round sends the smallest label from nodes to their ``via`` values and
-    back, then lets every node adopt its label's label (pointer jumping), so
-    long chains collapse quickly. Rounds are checkpointed to cut lineage.
+    Only ``via`` values shared by two or more nodes take part. Each round
+    sends the smallest label from nodes to their ``via`` values and back, then lets every node adopt its label's label (pointer jumping), so
+    long chains collapse quickly. Every round is checkpointed, so lineage
+    stays one round deep.
     """
-    edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
-    for round_no in range(MAX_ITERATIONS):
+    pairs = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
+    # A via value held by a single node links nothing; only shared ones are
+    # kept, which usually leaves a small fraction of the links to iterate on.
+    shared = pairs.groupBy("v").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("v")
+    edges = _materialize(pairs.join(shared, "v", "left_semi"))
+    labels = _materialize(edges.select("n").distinct().withColumn("label", F.col("n")))
+    everyone = nodes.select(F.col(node).alias("n")).distinct()
+    for _ in range(MAX_ITERATIONS):
         via_label = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         from_links = edges.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("ll"))
-        stepped = (
-            labels.join(from_links, "n", "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
+        stepped = labels.join(from_links, "n", "left").select(
+            "n",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"),
         )
-        hop = stepped.select(F.col("n").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+        hop = labels.select(F.col("n").alias("label"), F.col("label").alias("hop"))
+        jumped = _materialize(
+            stepped.join(hop, "label", "left").select(
+                "n", "old", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+            )
         )
-        if checkpoint_every and round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
+        labels = jumped.select("n", "label")
         if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("group"))
+            return everyone.join(labels, "n", "left").select(
+                F.col("n").alias(node), F.coalesce(F.col("label"), F.col("n")).alias("group")
+            )
     raise RuntimeError(f"components did not converge in {MAX_ITERATIONS} rounds")

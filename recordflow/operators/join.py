@@ -34,6 +34,33 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEY
     return [(r[0], int(r[1])) for r in counts.collect()]
 
 
+# Share of rows sampled to find hot keys. The sample only plans the join (how
+# many tasks a key is split over); every row is still joined.
+HOT_KEY_SAMPLE = 0.01
+
+
+def sampled_hot_keys(
+    rows: DataFrame,
+    key: str,
+    rows_per_task: int,
+    fraction: float = HOT_KEY_SAMPLE,
+    max_keys: int = MAX_HOT_KEYS,
+    prepare=None,
+) -> list[tuple[object, int]]:
+    """Keys estimated to hold more than ``rows_per_task`` rows, from a Bernoulli sample.
+
+    A key that large shows up about ``rows_per_task * fraction`` times in the
+    sample, so it is found with near certainty, while the sample costs a
+    fraction of a full count. ``prepare`` turns sampled raw rows into rows
+    with the key (parsing only the sample). Returns (key, estimated rows).
+    """
+    sample = rows.sample(fraction=fraction, seed=7)
+    if prepare is not None:
+        sample = prepare(sample)
+    found = hot_keys(sample, key, max(1, int(rows_per_task * fraction / 2)), max_keys)
+    return [(k, int(n / fraction)) for k, n in found]
+
+
 def _salt_counts(hot: Sequence[tuple[object, int]], rows_per_task: int) -> dict[object, int]:
     return {k: min(MAX_SALTS, max(2, math.ceil(n / rows_per_task))) for k, n in hot}
 

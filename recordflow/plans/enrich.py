@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.paths import log_hour, utc_timestamp
 from recordflow.operators.encode import indicator
-from recordflow.operators.join import DEFAULT_ROWS_PER_TASK, join_on_key
+from recordflow.operators.join import DEFAULT_ROWS_PER_TASK, join_on_key, sampled_hot_keys
 from recordflow.operators.parse import ACTION_FIELDS, PROFILE_FIELDS, malformed_lines, parse_fields
 from recordflow.operators.route import route
 from recordflow.schemas import USER_ACTION_LOG
@@ -49,11 +49,17 @@ def parse_profiles(profile_lines: DataFrame, on_malformed: str = "drop") -> Data
     return parse_fields(profile_lines, PROFILE_FIELDS, on_malformed, keep=keep)
 
 
-def enrich(actions: DataFrame, profiles: DataFrame, rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def enrich(
+    actions: DataFrame,
+    profiles: DataFrame,
+    rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+    hot: Sequence[tuple[object, int]] | None = None,
+) -> DataFrame:
     """Pair parsed action rows with parsed profile rows of the same user.
 
     A user with very many action rows is split over several join tasks (see
-    :func:`join_on_key`); the result is the same multiset of rows.
+    :func:`join_on_key`); ``hot`` lists such users with their row counts when
+    the caller knows them. The result is the same multiset of rows.
     """
     salt_by = [c for c in ("path", "offset", "actionType", "ipAddress") if c in actions.columns]
     joined = join_on_key(
@@ -62,12 +68,26 @@ def enrich(actions: DataFrame, profiles: DataFrame, rows_per_task: int | None =
         "userName",
         salt_by=salt_by,
         rows_per_task=rows_per_task,
+        hot=hot,
     )
     return joined.select(
         "userName", "actionType", "ipAddress", indicator("gender").alias("gender"), "provience"
     )
 
 
+def hot_users(action_lines: DataFrame, rows_per_task: int | None) -> list[tuple[object, int]]:
+    """Users with more valid action lines than one join task should take.
+
+    Found from a 1% sample of the raw lines, parsed leniently; a table with
+    fewer rows than ``rows_per_task`` cannot hold one and is not sampled.
+    """
+    if rows_per_task is None or action_lines.count() < rows_per_task:
+        return []
+    return sampled_hot_keys(
+        action_lines.select("line"), "userName", rows_per_task, prepare=lambda lines: parse_actions(lines, "drop")
+    )
+
+
 def quarantine(action_lines: DataFrame, profile_lines: DataFrame) -> DataFrame:
     """Every line the enrichment rejects: (source, path, offset, line, reason)."""
     keep = ["path", "offset"]
@@ -95,7 +115,12 @@ def write_enriched(
     """
     guard_write(action_lines, out, input_paths)
     guard_write(profile_lines, out, input_paths)
-    enriched = enrich(parse_actions(action_lines, on_malformed), parse_profiles(profile_lines, on_malformed), rows_per_task)
+    enriched = enrich(
+        parse_actions(action_lines, on_malformed),
+        parse_profiles(profile_lines, on_malformed),
+        rows_per_task,
+        hot_users(action_lines, rows_per_task),
+    )
     write_avro(enriched, f"{out}/enriched", USER_ACTION_LOG, mode=mode, input_paths=input_paths)
     if on_malformed == "drop":
         quarantine(action_lines, profile_lines).write.mode(mode).parquet(f"{out}/quarantine")

@@ -119,9 +119,11 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_address_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked, directly or through others, by a shared IP address."""
-    actions = _actions(spark, data_dir)
-    links = actions.where(~F.col("ipAddress").isin(*NON_LINKING_ADDRESSES)).select("userName", "ipAddress").distinct()
-    groups = linked_groups(actions.select("userName"), links, "userName", "ipAddress")
+    # The distinct (user, address) pairs are all the job needs from the lines;
+    # they are computed once and kept in the checkpoint folder.
+    pairs = _actions(spark, data_dir).select("userName", "ipAddress").distinct().checkpoint()
+    links = pairs.where(~F.col("ipAddress").isin(*NON_LINKING_ADDRESSES))
+    groups = linked_groups(pairs.select("userName"), links, "userName", "ipAddress").checkpoint()
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group").select("userName", "group", "group_size")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The raw inputs the jobs read from a data folder.
 ACTION_LINES = "action_lines"
@@ -15,6 +16,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when a scan yields fewer partitions than that.
+
+    A table stored as one large row group is read by a single task, which
+    would then parse or hash every row alone. Large inputs already split into
+    many partitions and are left as they are, without a shuffle. Rows are
+    spread by a hash of their position in the scan, which a retried task
+    computes the same way, and unlike a round-robin spread needs no sort.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, F.monotonically_increasing_id())
+    return df
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` as stored (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` of ``data_dir`` (``<data_dir>/<name>.parquet``), spread over task slots."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
