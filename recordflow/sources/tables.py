@@ -22,12 +22,12 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as one large row group is read by a single task, which
     would then parse or hash every row alone. Large inputs already split into
     many partitions and are left as they are, without a shuffle. Rows are
-    spread by a hash of their position in the scan, which a retried task
-    computes the same way, and unlike a round-robin spread needs no sort.
+    spread by a hash of their values, which a retried task computes the same
+    way, and which unlike a round-robin spread needs no sort.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, F.monotonically_increasing_id())
+        return df.repartition(slots, F.xxhash64(*df.columns))
     return df
 
 
