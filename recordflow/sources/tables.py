@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The raw inputs the jobs read from a data folder.
 ACTION_LINES = "action_lines"
@@ -21,13 +20,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as one large row group is read by a single task, which
     would then parse or hash every row alone. Large inputs already split into
-    many partitions and are left as they are, without a shuffle. Rows are
-    spread by a hash of their values, which a retried task computes the same
-    way, and which unlike a round-robin spread needs no sort.
+    many partitions and are left as they are, without a shuffle. The spread
+    is round-robin: it names no column, so later projections still prune the
+    scan, and Spark sorts each partition first, so a retried task sends the
+    same rows to the same places.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, F.xxhash64(*df.columns))
+        return df.repartition(slots)
     return df
 
 
