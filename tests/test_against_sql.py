@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import ODD, SF_SMALL, duck, spark_rows, sql_rows
+from helpers import ODD, SF_SMALL, duck, spark_rows, sql_rows
 from recordflow.plans import archives, enrich, logfiles, users, visits
 
 CASES = {

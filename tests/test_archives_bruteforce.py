@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from conftest import ODD, SF_SMALL
+from helpers import ODD, SF_SMALL
 from recordflow.plans import archives
 from reference_python import decode, md5, rows, tokens, utf8_problems
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import SF_SMALL, duck, spark_rows, sql_rows
+from helpers import SF_SMALL, duck, spark_rows, sql_rows
 from recordflow.operators.tokens import word_counts
 from recordflow.plans import archives, enrich, visits
 from recordflow.plans.archives import stored_records

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import ODD, SF_SMALL, duck
+from helpers import ODD, SF_SMALL, duck
 from recordflow.plans import models, users, visits
 from recordflow.plans.users import NON_LINKING_ADDRESSES
 from reference_python import line_fields, rows
