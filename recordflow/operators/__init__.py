@@ -10,6 +10,7 @@ from recordflow.operators.parse import (
     ACTION_FIELDS,
     PROFILE_FIELDS,
     field,
+    line_is_valid,
     line_problem,
     malformed_lines,
     parse_fields,
@@ -32,6 +33,7 @@ __all__ = [
     "indicator",
     "join_on_key",
     "join_small",
+    "line_is_valid",
     "line_problem",
     "linked_groups",
     "malformed_lines",

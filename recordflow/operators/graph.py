@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.session import checkpoint_root
+
 MAX_ITERATIONS = 200
 
 
@@ -31,6 +33,7 @@ def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str) -> Da
     long chains collapse quickly. Every round is checkpointed, so lineage
     stays one round deep.
     """
+    checkpoint_root(links.sparkSession)
     pairs = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
     # A via value held by a single node links nothing; only shared ones are
     # kept, which usually leaves a small fraction of the links to iterate on.

@@ -17,20 +17,36 @@ TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_THIRD_FIELD = "empty_third_field"
 
 
+_SEP = "[ \\t\\n\\x0B\\f\\r]"
+_NOT_SEP = "[^ \\t\\n\\x0B\\f\\r]"
+
+
+def _leading_fields(width: int) -> str:
+    # The first width-1 tokens, each ended by one separator.
+    return "(?:%s*%s){%d}" % (_NOT_SEP, _SEP, width - 1)
+
+
+def line_is_valid(line: Column, width: int = 3) -> Column:
+    """True when the line holds ``width`` tokens and the last of them is not empty.
+
+    Equivalent to splitting at every whitespace character: the token after
+    the ``width - 1``-th separator must start with a non-separator. One
+    cached pattern, no token array.
+    """
+    return line.rlike("^" + _leading_fields(width) + _NOT_SEP)
+
+
 def line_problem(line: Column, width: int = 3) -> Column:
     """Why a line is unusable as a record of ``width`` fields, or null when it is fine.
 
     Splitting at every whitespace character and dropping trailing empty
     tokens, a line needs ``width`` tokens and its last used token must not be
-    empty; extra tokens are ignored and empty leading tokens are allowed. The
-    test runs on the tab-folded line with two cached patterns, without
-    building the token array.
+    empty; extra tokens are ignored and empty leading tokens are allowed.
     """
-    folded = whitespace_to_tab(line)
-    prefix = "(?:[^\\t]*\\t){%d}" % (width - 1)
-    has_width = folded.rlike("(?s)^" + prefix + ".*[^\\t]")
-    last_filled = folded.rlike("^" + prefix + "[^\\t]")
-    return F.when(~has_width, F.lit(TOO_FEW_FIELDS)).when(~last_filled, F.lit(EMPTY_THIRD_FIELD))
+    has_width = line.rlike("(?s)^" + _leading_fields(width) + ".*" + _NOT_SEP)
+    return F.when(line_is_valid(line, width), F.lit(None).cast("string")).when(
+        ~has_width, F.lit(TOO_FEW_FIELDS)
+    ).otherwise(F.lit(EMPTY_THIRD_FIELD))
 
 
 def field(line: Column, index: int) -> Column:
@@ -60,16 +76,15 @@ def parse_fields(
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError("on_malformed must be 'fail' or 'drop'")
-    tokenized = with_problem(df, line_col)
+    line = F.col(line_col)
     if on_malformed == "fail":
-        where = F.col("_problem")
-        checked = tokenized.where(
-            F.when(where.isNull(), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("malformed line ("), where, F.lit("): "), F.col(line_col)))
+        checked = df.where(
+            F.when(line_is_valid(line, len(names)), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed line ("), line_problem(line, len(names)), F.lit("): "), line))
             )
         )
     else:
-        checked = tokenized.where(F.col("_problem").isNull())
+        checked = df.where(line_is_valid(line, len(names)))
     return checked.select(*keep, *[field(F.col(line_col), i).alias(name) for i, name in enumerate(names)])
 
 

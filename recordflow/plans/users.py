@@ -10,7 +10,7 @@ from recordflow.operators.aggregate import top_by_count
 from recordflow.operators.encode import indicator
 from recordflow.operators.graph import linked_groups
 from recordflow.plans.enrich import VALID_LINES_SQL, parse_actions, parse_profiles
-from recordflow.session import run_dir
+from recordflow.session import checkpoint_root, run_dir
 from recordflow.sinks.guard import guard_write
 from recordflow.sources.tables import ACTION_LINES, PROFILE_LINES, load_table, table_path
 
@@ -121,6 +121,7 @@ def shared_address_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked, directly or through others, by a shared IP address."""
     # The distinct (user, address) pairs are all the job needs from the lines;
     # they are computed once and kept in the checkpoint folder.
+    checkpoint_root(spark)
     pairs = _actions(spark, data_dir).select("userName", "ipAddress").distinct().checkpoint()
     links = pairs.where(~F.col("ipAddress").isin(*NON_LINKING_ADDRESSES))
     groups = linked_groups(pairs.select("userName"), links, "userName", "ipAddress").checkpoint()
