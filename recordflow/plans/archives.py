@@ -75,9 +75,41 @@ def manifest(files: DataFrame, name_col: str = "fileName", bytes_col: str = "con
     )
 
 
+# Stored file bytes are compressed; packed archives are not. The size of an
+# archive set is estimated as this many times the bytes of its input files.
+EXPANSION_ESTIMATE = 4
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` scans, from file-system metadata; None if unknown."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    by_folder: dict[str, set[str]] = {}
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        by_folder.setdefault(path.getParent().toString(), set()).add(path.toUri().getPath())
+    total = 0
+    for folder, wanted in by_folder.items():
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(hconf)
+        for status in fs.listStatus(path):
+            if status.getPath().toUri().getPath() in wanted:
+                total += int(status.getLen())
+    return total or None
+
+
 def archive_count(files: DataFrame, size: F.Column, target_bytes: int) -> int:
-    """Number of archive files so that each holds about ``target_bytes``."""
-    total = files.agg(F.sum(size)).first()[0] or 0
+    """Number of archive files so that each holds about ``target_bytes``.
+
+    Uses the input files' sizes when the rows come from files (no pass over
+    the data); otherwise sums the byte sizes in one aggregate.
+    """
+    stored = input_bytes(files)
+    total = stored * EXPANSION_ESTIMATE if stored is not None else (files.agg(F.sum(size)).first()[0] or 0)
     return max(1, math.ceil(total / target_bytes))
 
 
@@ -94,14 +126,19 @@ def pack(
 ) -> None:
     """Write every row as one ``SmallFile`` record into archives under ``out``.
 
-    The archive count comes from the total byte size (read from ``size_col``
-    when the listing carries it, so the contents are scanned only once, by
-    the write itself). Rows are spread evenly over that many files.
+    Scans already split their input into partitions of bounded size. When
+    fewer archives are needed than there are partitions, neighbouring
+    partitions are merged without a shuffle; only when partitions are larger
+    than an archive should be are the rows spread over more partitions.
     """
     size = F.col(size_col) if size_col else F.octet_length(bytes_col)
     n = archive_count(files, size, target_bytes)
     records = files.select(F.col(name_col).alias("fileName"), F.col(bytes_col).alias("context"))
-    write_avro(records, out, SMALL_FILE, num_files=n, input_paths=input_paths, mode=mode)
+    if n < records.rdd.getNumPartitions():
+        records = records.coalesce(n)
+    else:
+        records = records.repartition(n)
+    write_avro(records, out, SMALL_FILE, input_paths=input_paths, mode=mode)
 
 
 def read_archives(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
