@@ -21,7 +21,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEY
     """Keys with at least ``min_rows`` rows, largest first, at most ``max_keys``.
 
     Counting is a map-side-combined aggregate, and only a bounded top list
-    reaches the driver.
+    reaches the Spark driver.
     """
     counts = (
         df.where(F.col(key).isNotNull())

@@ -39,7 +39,7 @@ from recordflow.session import run_dir
 from recordflow.sinks.avro import write_avro
 from recordflow.sinks.guard import guard_write
 from recordflow.sources.avro import read_avro
-from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, load_table, table_path
+from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, load_table, spread, table_path
 
 # Target size of one archive file; a single file never exceeds about 2 GB.
 DEFAULT_ARCHIVE_BYTES = 256 * 1024 * 1024
@@ -142,8 +142,12 @@ def pack(
 
 
 def read_archives(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Records of archives, read with the schema stored in their headers."""
-    return read_avro(spark, path)
+    """Records of archives, read with the schema stored in their headers.
+
+    A few large archives can come back as fewer splits than there are task
+    slots; they are then spread like a single-split table.
+    """
+    return spread(read_avro(spark, path))
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -519,7 +523,7 @@ def word_count_merge(spark: SparkSession, data_dir: str, table: str | None = Non
     return merge_word_counts(spark, table, word_counts(files, "content"), f"new-{key}", inputs)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their names.
 
 LISTED_FILE_MANIFEST_SQL = """

@@ -157,7 +157,7 @@ def count_events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(load_table(spark, data_dir, "events"), "event_type", "events")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their names.
 
 ACTION_TOKENS_SQL = VALID_LINES_SQL + """

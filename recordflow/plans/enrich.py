@@ -209,7 +209,7 @@ def incremental_enrich_since(
     return read_avro(spark, part, USER_ACTION_LOG)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their
 # names. They restate what the jobs return and serve as independent checks.
 

@@ -52,7 +52,7 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their names.
 
 LATE_FILES_SQL = """

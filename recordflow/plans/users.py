@@ -181,7 +181,7 @@ def profile_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | Non
     return snapshot.select("userName", "gender", "gender_code", "provience", "file_mtime")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their names.
 
 ACTIONS_BY_TYPE_SQL = VALID_LINES_SQL + "SELECT actionType, count(*) AS lines FROM actions GROUP BY actionType"

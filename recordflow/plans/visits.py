@@ -181,7 +181,7 @@ def approx_visits_from_sample(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their names.
 
 VISITS_BY_PROVINCE_SQL = VALID_LINES_SQL + "SELECT provience, count(*) AS visits FROM enriched GROUP BY provience"

@@ -7,7 +7,7 @@ import pytest
 
 from helpers import ODD, SF_SMALL
 from recordflow.plans import archives
-from reference_python import decode, md5, rows, tokens, utf8_problems
+from python_rules import decode, md5, rows, tokens, utf8_problems
 
 DATA = pytest.mark.parametrize("data_dir", [SF_SMALL, ODD], ids=["sf0.01", "odd"])
 

@@ -10,7 +10,7 @@ from recordflow.operators import parse_fields, word_counts
 from recordflow.operators.parse import ACTION_FIELDS, PROFILE_FIELDS, line_problem
 from recordflow.plans import enrich, visits
 from recordflow.plans.archives import pack, read_archives
-from reference_python import decode, line_fields, md5, tokens
+from python_rules import decode, line_fields, md5, tokens
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 

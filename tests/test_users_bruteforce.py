@@ -8,7 +8,7 @@ import pytest
 from helpers import ODD, SF_SMALL, duck
 from recordflow.plans import models, users, visits
 from recordflow.plans.users import NON_LINKING_ADDRESSES
-from reference_python import line_fields, rows
+from python_rules import line_fields, rows
 
 DATA = pytest.mark.parametrize("data_dir", [SF_SMALL, ODD], ids=["sf0.01", "odd"])
 
