@@ -10,15 +10,18 @@ so no reported pair is an estimate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import decode_utf8, split_whitespace
+from recordflow.session import checkpoint_root
 
-# 16 bands of 8 rows: a pair with Jaccard 0.9 shares a bucket with
-# probability above 0.999, a pair at 0.5 with about 0.06.
-DEFAULT_BANDS = 16
-DEFAULT_ROWS = 8
+# 12 bands of 6 rows (72 minhashes, few enough for whole-stage code
+# generation): a pair with Jaccard 0.9 shares a bucket with probability above
+# 0.9998, a pair at 0.7 with about 0.78, a pair at 0.3 with under 0.01.
+DEFAULT_BANDS = 12
+DEFAULT_ROWS = 6
 
 
 def word_sets(files: DataFrame, id_col: str, bytes_col: str, min_words: int = 5) -> DataFrame:
@@ -29,11 +32,15 @@ def word_sets(files: DataFrame, id_col: str, bytes_col: str, min_words: int = 5)
     """
     once = files.where(F.col(bytes_col).isNotNull()).dropDuplicates([id_col])
     words = F.array_sort(F.array_distinct(F.filter(split_whitespace(decode_utf8(bytes_col)), lambda w: w != "")))
-    return (
+    sets = (
         once.select(F.col(id_col).alias("id"), words.alias("words"))
         .where(F.size("words") >= min_words)
         .withColumn("set_key", F.sha2(F.concat_ws("\u0000", "words"), 256))
     )
+    # Read by several branches of the search; computed once (decoding and
+    # splitting every file is the expensive part) and kept in the checkpoint folder.
+    checkpoint_root(files.sparkSession)
+    return sets.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
 
 
 def _signatures(sets: DataFrame, num_hashes: int) -> DataFrame:
