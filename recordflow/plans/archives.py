@@ -258,6 +258,7 @@ def inspect(records: DataFrame, name_col: str = "file_name", bytes_col: str = "c
 
 
 def inspect_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, UTF-8 text and MD5 of every stored archive record."""
     return inspect(stored_records(spark, data_dir))
 
 
@@ -267,6 +268,7 @@ def inspect_archive_gbk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, UTF-8 validity and token figures (all, empty, distinct) of every stored record."""
     records = stored_records(spark, data_dir).select(
         "archive", "record_no", "context", split_whitespace(decode_utf8("context")).alias("_t")
     )
@@ -299,6 +301,7 @@ def invalid_utf8_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive: records, bytes, empty records, records that are not valid UTF-8, distinct names."""
     records = stored_records(spark, data_dir)
     return records.groupBy("archive").agg(
         F.count(F.lit(1)).alias("records"),
@@ -337,6 +340,7 @@ def listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_content_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of listed files with identical bytes (by MD5) held under two or more paths."""
     files = listed_files(spark, data_dir).select("path", checksum("content").alias("md5"), F.octet_length("content").alias("len"))
     return files.groupBy("md5").agg(
         F.max("len").cast("long").alias("bytes"),
@@ -447,6 +451,7 @@ def pack_and_count_words(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def word_count_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word within each stored record separately."""
     records = stored_records(spark, data_dir).select(
         "archive", "record_no", F.explode(tokens_of_bytes("context")).alias("word")
     )
@@ -454,6 +459,7 @@ def word_count_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` most frequent words over all stored records, ties by word in byte order."""
     counts = word_counts(stored_records(spark, data_dir), "context")
     return top_by_count(counts, "count", "word", n).select("rank", "word", "count")
 
@@ -477,6 +483,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word: how many stored records contain it and how often it occurs in total."""
     per_record = word_count_by_record(spark, data_dir)
     return per_record.groupBy("word").agg(
         F.count(F.lit(1)).alias("records"), F.sum("count").alias("count")

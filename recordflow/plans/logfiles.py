@@ -30,6 +30,7 @@ def _file_inventory(lines: DataFrame, source: str) -> DataFrame:
 
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action or profile file: landing time, rows read, distinct lines and invalid lines."""
     return _file_inventory(load_table(spark, data_dir, ACTION_LINES), "action").unionByName(
         _file_inventory(load_table(spark, data_dir, PROFILE_LINES), "profile")
     )

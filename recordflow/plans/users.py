@@ -29,6 +29,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid action lines per action type, profiled users or not."""
     return _actions(spark, data_dir).groupBy("actionType").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -39,11 +40,13 @@ def users_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles_without_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiled users with no valid action line, with their profile row counts."""
     counts = _profiles(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("profiles"))
     return counts.join(_actions(spark, data_dir).select("userName"), "userName", "left_anti")
 
 
 def users_with_several_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with two or more valid profile rows, which multiply their enriched records."""
     return (
         _profiles(spark, data_dir)
         .groupBy("userName")
@@ -57,29 +60,34 @@ def users_with_several_profiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def join_fanout_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per joined user: action rows, profile rows and the enriched rows they produce."""
     a = _actions(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("action_rows"))
     p = _profiles(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("profile_rows"))
     return a.join(p, "userName").withColumn("enriched_rows", F.col("action_rows") * F.col("profile_rows"))
 
 
 def top_users_by_actions(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` users with the most valid action lines, ties by name in byte order."""
     counts = _actions(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("lines"))
     return top_by_count(counts, "lines", "userName", n).select("rank", "userName", "lines")
 
 
 def addresses_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct address strings and valid action lines."""
     return _actions(spark, data_dir).groupBy("userName").agg(
         F.count_distinct("ipAddress").alias("addresses"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def users_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address string: distinct users and valid action lines."""
     return _actions(spark, data_dir).groupBy("ipAddress").agg(
         F.count_distinct("userName").alias("users"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def gender_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw gender value with the code it receives, its rows and its users."""
     return (
         _profiles(spark, data_dir)
         .groupBy("gender")
@@ -89,6 +97,7 @@ def gender_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acting user: lines, distinct actions and addresses, first and last log hour."""
     return _actions(spark, data_dir).groupBy("userName").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("actionType").alias("actions"),
@@ -99,6 +108,7 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log day (from the file path): distinct users and valid action lines."""
     return (
         _actions(spark, data_dir)
         .withColumn("day", log_day("path"))
@@ -176,6 +186,7 @@ def upsert_profiles(spark: SparkSession, new_profiles: DataFrame, table: str, in
 
 
 def profile_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the profile files into a stored one-row-per-user snapshot and return it."""
     table = table or f"{run_dir(spark, 'profile_snapshot_upsert')}/profiles"
     snapshot = upsert_profiles(spark, _profiles(spark, data_dir), table, [table_path(data_dir, PROFILE_LINES)])
     return snapshot.select("userName", "gender", "gender_code", "provience", "file_mtime")

@@ -114,17 +114,20 @@ def visits_sorted_single_file(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def visits_by_province_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched records per (province, action type), from per-user aggregates."""
     actions, profiles = _parsed(spark, data_dir)
     return visits_by(actions, profiles, ("actionType",), ("provience",)).select("provience", "actionType", "visits")
 
 
 def visits_by_gender_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched records per gender code, from per-user aggregates."""
     actions, profiles = _parsed(spark, data_dir)
     coded = profiles.withColumn("gender", indicator("gender"))
     return visits_by(actions, coded, (), ("gender",))
 
 
 def hourly_visits_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched records per (log hour, province), the hour taken from the action file path."""
     actions, profiles = _parsed(spark, data_dir)
     return visits_by(actions, profiles, ("hour",), ("provience",)).select("hour", "provience", "visits")
 
