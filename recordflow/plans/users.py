@@ -162,8 +162,8 @@ def upsert_profiles(spark: SparkSession, new_profiles: DataFrame, table: str, in
 
     Each merge writes a new numbered version (``table/version=N``) from the
     latest version plus the new rows, keeping per user the row that wins by
-    (file_mtime, path, offset). Merging the same files again yields the same
-    content. Returns the new version.
+    (file_mtime, path, offset). When no new row wins, no version is written:
+    merging the same files again changes nothing. Returns the current version.
     """
     guard_write(new_profiles, table, input_paths)
     jvm = spark.sparkContext._jvm
@@ -177,11 +177,16 @@ def upsert_profiles(spark: SparkSession, new_profiles: DataFrame, table: str, in
                 versions.append(int(name.split("=", 1)[1]))
     cols = ["userName", "gender", "provience", "file_mtime", "path", "offset"]
     merged = new_profiles.select(*cols)
+    previous = None
     if versions:
         previous = spark.read.parquet(f"{table}/version={max(versions)}")
         merged = previous.select(*cols).unionByName(merged)
+    snapshot = latest_profiles(merged)
+    if previous is not None and snapshot.exceptAll(previous.select(*snapshot.columns)).limit(1).count() == 0:
+        # Nothing new won: the stored snapshot already holds this content.
+        return previous
     target = f"{table}/version={max(versions, default=0) + 1}"
-    latest_profiles(merged).write.mode("overwrite").parquet(target)
+    snapshot.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

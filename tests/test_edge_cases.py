@@ -16,6 +16,7 @@ from recordflow.schemas import USER_ACTION_LOG, WORD_COUNT
 from recordflow.sinks import OverlappingPathError, write_avro, write_key_values
 from recordflow.sources import read_avro, read_files, read_lines, read_tagged
 from recordflow.operators.tokens import word_counts
+from helpers import SF_SMALL
 
 TOKEN_CASES = [
     ("a b", ["a", "b"]),
@@ -241,3 +242,13 @@ def test_expand_counts(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 250_001)], "k string, n long")
     got = count_by(expand_counts(df, "n", chunk=100_000), "k").collect()
     assert sorted(map(tuple, got)) == [("a", 3), ("c", 250_001)]
+
+
+def test_profile_upsert_rerun_changes_nothing(spark, tmp_path):
+    from recordflow.plans import users
+
+    table = str(tmp_path / "profiles")
+    first = sorted(map(tuple, users.profile_snapshot_upsert(spark, SF_SMALL, table).collect()))
+    again = sorted(map(tuple, users.profile_snapshot_upsert(spark, SF_SMALL, table).collect()))
+    assert first == again
+    assert sorted(os.listdir(table)) == ["version=1"]
