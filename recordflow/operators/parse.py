@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import whitespace_to_tab
+from recordflow.functions.text import WHITESPACE_CLASS, whitespace_to_tab
 
 # Field names of the two line formats, in token order.
 ACTION_FIELDS = ("userName", "actionType", "ipAddress")
@@ -17,8 +17,8 @@ TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_THIRD_FIELD = "empty_third_field"
 
 
-_SEP = "[ \\t\\n\\x0B\\f\\r]"
-_NOT_SEP = "[^ \\t\\n\\x0B\\f\\r]"
+_SEP = WHITESPACE_CLASS
+_NOT_SEP = "[^" + WHITESPACE_CLASS[1:]
 
 
 def _leading_fields(width: int) -> str:

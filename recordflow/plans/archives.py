@@ -37,7 +37,6 @@ from recordflow.operators.tokens import tokens_of_bytes, word_counts
 from recordflow.schemas import SMALL_FILE, WORD_COUNT, RecordSchema, load_schema
 from recordflow.session import run_dir
 from recordflow.sinks.avro import write_avro
-from recordflow.sinks.guard import guard_write
 from recordflow.sources.avro import read_avro
 from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, load_table, spread, table_path
 

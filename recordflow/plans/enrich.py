@@ -174,7 +174,7 @@ def tagged_mixed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_from_mixed_input(spark: SparkSession, data_dir: str, out: str | None = None, on_malformed: str = "drop") -> DataFrame:
     """Enrich a mixed input, telling logs from profiles by their path."""
     out = out or run_dir(spark, "enrich_from_mixed_input")
-    (log_tag, _), (profile_tag, _) = [(tag, needle) for needle, tag in DEFAULT_TAG_RULES]
+    log_tag, profile_tag = (tag for _, tag in DEFAULT_TAG_RULES)
     parts = route(tag_lines(mixed_lines(spark, data_dir)), [log_tag, profile_tag])
     write_enriched(parts[log_tag], parts[profile_tag], out, on_malformed=on_malformed, input_paths=_inputs(data_dir))
     return read_avro(spark, f"{out}/enriched", USER_ACTION_LOG)
