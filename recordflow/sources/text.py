@@ -22,9 +22,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     path given twice is read twice.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
+    # The scan reports URI-encoded paths; a literal '+' must survive decoding.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     frames = [
         spark.read.text(p).select(
-            F.url_decode(F.col("_metadata.file_path")).alias("path"),
+            decoded.alias("path"),
             F.col("value").alias("line"),
         )
         for p in path_list

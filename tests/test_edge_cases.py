@@ -252,3 +252,11 @@ def test_profile_upsert_rerun_changes_nothing(spark, tmp_path):
     again = sorted(map(tuple, users.profile_snapshot_upsert(spark, SF_SMALL, table).collect()))
     assert first == again
     assert sorted(os.listdir(table)) == ["version=1"]
+
+
+def test_line_paths_keep_odd_characters(spark, tmp_path):
+    folder = tmp_path / "a+b 100%"
+    folder.mkdir()
+    write_text(folder / "x+y z%.txt", ["one two three"])
+    paths = {r["path"] for r in read_lines(spark, str(folder)).collect()}
+    assert paths == {f"file:{folder}/x+y z%.txt"}
