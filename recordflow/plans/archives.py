@@ -181,9 +181,12 @@ def compact_by_directory(spark: SparkSession, data_dir: str, out: str | None = N
         "directory", "dir_key", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).alias("_parts")
     )
     placed = join_small(files, parts, "directory").withColumn("_part", F.pmod(F.xxhash64("path"), F.col("_parts")))
+    # One task per (directory, part), given as an explicit count so adaptive
+    # execution does not merge the parts of a large directory back together.
+    total_parts = int(parts.agg(F.sum("_parts")).first()[0] or 1)
     records = placed.select(
         F.col("path").alias("fileName"), F.col("content").alias("context"), "dir_key", "_part"
-    ).repartition("dir_key", "_part")
+    ).repartition(total_parts, "dir_key", "_part")
     write_avro(records, f"{out}/archives", SMALL_FILE, partition_by=["dir_key"],
                input_paths=[table_path(data_dir, SMALL_FILES)])
     summary.write.mode("overwrite").parquet(f"{out}/summary")

@@ -260,3 +260,24 @@ def test_line_paths_keep_odd_characters(spark, tmp_path):
     write_text(folder / "x+y z%.txt", ["one two three"])
     paths = {r["path"] for r in read_lines(spark, str(folder)).collect()}
     assert paths == {f"file:{folder}/x+y z%.txt"}
+
+
+def test_compact_by_directory_layout(spark, tmp_path):
+    from recordflow.functions import parent_directory
+    from recordflow.plans import archives
+
+    out = str(tmp_path / "by_dir")
+    summary = {r["directory"]: (r["files"], r["bytes"]) for r in archives.compact_by_directory(spark, SF_SMALL, out, 50_000).collect()}
+    keys = {r["dir_key"]: r["directory"] for r in spark.read.parquet(f"{out}/summary").collect()}
+    records = read_archives(spark, f"{out}/archives").select(
+        "dir_key", parent_directory("fileName").alias("parent"), F.octet_length("context").alias("n")
+    )
+    per_dir = {}
+    for r in records.collect():
+        assert keys[r["dir_key"]] == r["parent"]
+        files, size = per_dir.get(r["parent"], (0, 0))
+        per_dir[r["parent"]] = (files + 1, size + r["n"])
+    assert per_dir == summary
+    biggest = max(summary, key=lambda d: summary[d][1])
+    key = next(k for k, d in keys.items() if d == biggest)
+    assert len(glob.glob(f"{out}/archives/dir_key={key}/*.avro")) > 1
