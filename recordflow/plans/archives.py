@@ -38,7 +38,7 @@ from recordflow.schemas import SMALL_FILE, WORD_COUNT, RecordSchema, load_schema
 from recordflow.session import run_dir
 from recordflow.sinks.avro import write_avro
 from recordflow.sources.avro import read_avro
-from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, load_table, spread, table_path
+from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, input_bytes, load_table, spread, table_path
 
 # Target size of one archive file; a single file never exceeds about 2 GB.
 DEFAULT_ARCHIVE_BYTES = 256 * 1024 * 1024
@@ -79,28 +79,6 @@ def manifest(files: DataFrame, name_col: str = "fileName", bytes_col: str = "con
 EXPANSION_ESTIMATE = 4
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` scans, from file-system metadata; None if unknown."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    by_folder: dict[str, set[str]] = {}
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        by_folder.setdefault(path.getParent().toString(), set()).add(path.toUri().getPath())
-    total = 0
-    for folder, wanted in by_folder.items():
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(hconf)
-        for status in fs.listStatus(path):
-            if status.getPath().toUri().getPath() in wanted:
-                total += int(status.getLen())
-    return total or None
-
-
 def archive_count(files: DataFrame, size: F.Column, target_bytes: int) -> int:
     """Number of archive files so that each holds about ``target_bytes``.
 
