@@ -38,6 +38,7 @@ from recordflow.schemas import SMALL_FILE, WORD_COUNT, RecordSchema, load_schema
 from recordflow.session import run_dir
 from recordflow.sinks.avro import write_avro
 from recordflow.sources.avro import read_avro
+from recordflow.sources.files import read_files
 from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, input_bytes, load_table, spread, table_path
 
 # Target size of one archive file; a single file never exceeds about 2 GB.
@@ -141,6 +142,33 @@ def compact_small_files(spark: SparkSession, data_dir: str, out: str | None = No
     return manifest(files, "path", "content")
 
 
+def compact_directories(spark: SparkSession, directories: str | Sequence[str], out: str,
+                        target_bytes: int = DEFAULT_ARCHIVE_BYTES) -> DataFrame:
+    """Pack every file of real directories (not recursive) and return the manifest.
+
+    Hidden and empty files are packed, subdirectories skipped, and a
+    directory given twice is packed twice. Names are the files' full paths.
+    """
+    dirs = [directories] if isinstance(directories, str) else list(directories)
+    files = read_files(spark, dirs)
+    pack(files, out, name_col="path", bytes_col="content", target_bytes=target_bytes, input_paths=dirs)
+    return manifest(files, "path", "content")
+
+
+def inspect_archive_files(spark: SparkSession, paths: str | Sequence[str], charset: str = "utf-8") -> DataFrame:
+    """(fileName, text, md5) of every record of Avro archive files, read with their header schema."""
+    return inspect(read_archives(spark, paths), name_col="fileName", charset=charset, keep=())
+
+
+def word_count_archive_files(spark: SparkSession, paths: str | Sequence[str], out: str,
+                             charset: str = "utf-8", schema_file: str | None = None) -> DataFrame:
+    """Word totals over Avro archive files, written as WordCount records under ``out``."""
+    path_list = [paths] if isinstance(paths, str) else list(paths)
+    schema = _word_count_schema(spark, schema_file)
+    write_word_counts(word_counts(read_archives(spark, path_list), "context", charset), out, schema, path_list)
+    return read_avro(spark, out, schema)
+
+
 def compact_by_directory(spark: SparkSession, data_dir: str, out: str | None = None,
                          target_bytes: int = DEFAULT_ARCHIVE_BYTES) -> DataFrame:
     """Pack files directory by directory: each directory gets its own archives.

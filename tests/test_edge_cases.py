@@ -281,3 +281,22 @@ def test_compact_by_directory_layout(spark, tmp_path):
     biggest = max(summary, key=lambda d: summary[d][1])
     key = next(k for k, d in keys.items() if d == biggest)
     assert len(glob.glob(f"{out}/archives/dir_key={key}/*.avro")) > 1
+
+
+def test_jobs_over_real_directories_and_archives(spark, tmp_path):
+    from recordflow.plans import archives
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, (data, _) in SMALL_FILES.items():
+        (inbox / name).write_bytes(data)
+    manifest = archives.compact_directories(spark, str(inbox), str(tmp_path / "arch"))
+    assert sorted(r["md5"] for r in manifest.collect()) == sorted(d for _, d in SMALL_FILES.values())
+    listed = {os.path.basename(r["fileName"]): (r["text"], r["md5"])
+              for r in archives.inspect_archive_files(spark, str(tmp_path / "arch")).collect()}
+    assert listed == {name: (data.decode("utf-8"), digest) for name, (data, digest) in SMALL_FILES.items()}
+    counts = {r["word"]: r["count"] for r in archives.word_count_archive_files(
+        spark, str(tmp_path / "arch"), str(tmp_path / "wc")).collect()}
+    assert counts == {"": 4, "To": 1, "be": 5, "be,": 1, "not": 2, "or": 2, "to": 2, "河南": 1}
+    with pytest.raises(OverlappingPathError):
+        archives.compact_directories(spark, str(inbox), str(inbox / "out"))
