@@ -178,3 +178,14 @@ def test_near_duplicate_clusters_are_chained_pairs(spark, data_dir):
     clusters = {r["path"]: r["cluster"] for r in archives.near_duplicate_clusters(spark, data_dir).collect()}
     for a, b in pairs:
         assert clusters.get(a) is not None and clusters.get(a) == clusters.get(b)
+
+
+@DATA
+def test_inspect_archive_gbk(spark, data_dir):
+    records = {(r["archive"], r["record_no"]): r for r in stored(data_dir)}
+    got = archives.inspect_archive_gbk(spark, data_dir).collect()
+    assert len(got) == len(records)
+    for r in got:
+        src = records[(r["archive"], r["record_no"])]
+        assert r["text"] == src["context"].decode("gbk", "replace")
+        assert r["md5"] == md5(src["context"])
