@@ -14,7 +14,10 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 # At most this many hot keys are salted explicitly (bounded list on the
 # driver); adaptive skew-join handling covers anything beyond it.
 MAX_HOT_KEYS = 256
-MAX_SALTS = 4096
+# Upper bound on the parts one key is split into. The right side's rows of
+# that key are repeated once per part, which stays small because a key that
+# is hot on both sides would produce an unbounded m*n output anyway.
+MAX_SALTS = 32768
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS) -> list[tuple[object, int]]:
