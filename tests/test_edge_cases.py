@@ -45,6 +45,7 @@ def write_text(path, lines):
         fh.write("".join(line + "\n" for line in lines))
 
 
+# Made-up action and profile lines for the test (names and addresses are invented).
 LOG = [
     "mike\tlogin\t10.0.0.1",
     "mike\tlogin\t10.0.0.1",
@@ -119,6 +120,7 @@ def test_quarantine_reasons(spark):
     assert got == [(0, "too_few_fields"), (1, "too_few_fields"), (2, "too_few_fields"), (3, "empty_third_field")]
 
 
+# Made-up small files for the test.
 SMALL_FILES = {
     "a.txt": (b"to be or not to be\n", "f9d804763c3031cc22323d79e165b562"),
     "b.txt": (b"To be,\r\nor\r\n", "26bca144421bb6b562ea063912196c74"),

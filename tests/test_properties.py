@@ -18,6 +18,7 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(H
 # that must not split.
 PIECES = st.sampled_from(["a", "bb", "Guest", "河南", " ", "\t", "\n", "\x0b", "\x0c", "\r", "\xa0", "　", "\x85", " ", ""])
 TEXT = st.lists(PIECES, max_size=12).map("".join)
+# Made-up user names, addresses and profile values for generated lines.
 USERS = st.sampled_from(["u1", "u2", "guest", "Guest", "", "河南"])
 
 
