@@ -302,3 +302,15 @@ def test_jobs_over_real_directories_and_archives(spark, tmp_path):
     assert counts == {"": 4, "To": 1, "be": 5, "be,": 1, "not": 2, "or": 2, "to": 2, "河南": 1}
     with pytest.raises(OverlappingPathError):
         archives.compact_directories(spark, str(inbox), str(inbox / "out"))
+
+
+def test_join_small_same_rows_broadcast_or_not(spark):
+    from recordflow.operators import join_small
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(200)], "k long, v long")
+    small = spark.createDataFrame([(k, k * 10) for k in range(5)], "k long, w long")
+    broadcast = join_small(big, small, "k")
+    shuffled = join_small(big, small, "k", max_rows=2)
+    assert "BroadcastExchange" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert broadcast.count() == sum(1 for i in range(200) if i % 7 < 5)
