@@ -10,7 +10,9 @@ File contents never pass through the Spark driver; only the listing does.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -97,17 +99,29 @@ def _read_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+# Directories listed at the same time on the Spark driver.
+LISTING_THREADS = 16
+
+
 def read_files(spark: SparkSession, directories: str | Sequence[str]) -> DataFrame:
     """One row per file of each directory: path, modification time, length, bytes.
 
     Directories are not searched recursively and subdirectories are skipped.
     Empty and hidden files are kept. A directory given twice is read twice.
     Local paths are reported without the ``file:`` scheme.
+
+    Directories are listed concurrently; all ordinary files then form one
+    ``binaryFile`` scan and all empty or hidden files one executor-side read,
+    so the plan stays two scans however many directories there are.
     """
     dirs = [directories] if isinstance(directories, str) else list(directories)
+    repeats = Counter(dirs)
+    unique = list(dict.fromkeys(dirs))
+    with ThreadPoolExecutor(max_workers=LISTING_THREADS) as pool:
+        listings = dict(zip(unique, pool.map(lambda d: list_directory(spark, d), unique)))
     frames: list[DataFrame] = []
-    for directory in dirs:
-        entries = [e for e in list_directory(spark, directory) if not e[4]]
+    for rep in range(max(repeats.values(), default=0)):
+        entries = [e for d in unique if repeats[d] > rep for e in listings[d] if not e[4]]
         is_ordinary = [length > 0 and not _is_hidden(path.rsplit("/", 1)[-1]) for path, _, _, length, _ in entries]
         ordinary = [_literal(path) for (path, _, _, _, _), keep in zip(entries, is_ordinary) if keep]
         others = [(path, uri, ms, length) for (path, uri, ms, length, _), keep in zip(entries, is_ordinary) if not keep]
