@@ -148,12 +148,14 @@ def enrich_action_logs(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write and return the quarantine table of both line inputs."""
+    """Run the enrichment in drop mode and return the quarantine written next to its records."""
     out = out or run_dir(spark, "malformed_line_quarantine")
-    action_lines = load_table(spark, data_dir, ACTION_LINES)
-    guard_write(action_lines, out, _inputs(data_dir))
-    quarantine(action_lines, load_table(spark, data_dir, PROFILE_LINES)).write.mode("overwrite").parquet(
-        f"{out}/quarantine"
+    write_enriched(
+        load_table(spark, data_dir, ACTION_LINES),
+        load_table(spark, data_dir, PROFILE_LINES),
+        out,
+        on_malformed="drop",
+        input_paths=_inputs(data_dir),
     )
     return spark.read.parquet(f"{out}/quarantine")
 
