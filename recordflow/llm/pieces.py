@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import per_batch
+from recordflow.llm.arrays import mix, per_batch
 from recordflow.llm.rows import read_table
 
 DROPOUT = 0.1
@@ -26,7 +25,14 @@ BLANK = "▁"
 CACHED_WORDS = 300_000
 
 # Blanks start a word or stand in runs; no piece crosses from a word to a blank.
-WORDS = regex.compile(rf"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n+")
+# MARK stands for a blank character of the text itself; it is no valid character.
+MARK = "\udfff"
+WORDS = regex.compile(rf"{MARK}|{BLANK}*[^{BLANK}{MARK}\n]+|{BLANK}+|\n+")
+
+NEVER = np.int64(1 << 40)
+GONE = -1
+GROUP_CELLS = 1 << 19
+GROUP_CHARS = 1 << 21
 
 
 class PieceEncoder:
@@ -40,7 +46,21 @@ class PieceEncoder:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if model.is_byte(i)}
         ordinary = [i for i in range(len(pieces)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {pieces[i]: i for i in ordinary}
-        self.costs = {pieces[i]: -model.get_score(i) for i in ordinary}
+        # Every way to make a piece of two others: (left, right) as one key, and the piece by its rank.
+        ranks = {i: rank for rank, i in enumerate(sorted(ordinary, key=lambda i: (-model.get_score(i), i)))}
+        self.by_rank = np.array([*ranks, 0], np.int64)
+        merges = {
+            self.ids[p[:k]] << 32 | self.ids[p[k:]]: ranks[i]
+            for p, i in self.ids.items()
+            for k in range(1, len(p))
+            if p[:k] in self.ids and p[k:] in self.ids
+        }
+        self.pairs = np.array(sorted(merges), np.int64)
+        self.pair_ranks = np.array([merges[key] for key in self.pairs.tolist()], np.int64)
+        # Each character's piece, or a negative number that tells the character.
+        self.characters = -np.arange(0x110000, dtype=np.int64) - 2
+        single = [p for p in self.ids if len(p) == 1]
+        self.characters[list(map(ord, single))] = [self.ids[p] for p in single]
         self.surface = [b""] * len(pieces)
         for i in ordinary:
             self.surface[i] = pieces[i].replace(BLANK, " ").encode()
@@ -48,55 +68,81 @@ class PieceEncoder:
             self.surface[i] = bytes([value])
         self.known: dict[tuple[int, float], dict[str, bytes]] = {}
 
-    def _word(self, word: str, seed: int, dropout: float) -> bytes:
-        """Piece ids of one word, as little-endian 32-bit integers."""
-        parts, costs = list(word), self.costs
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        agenda = [(costs[pair], i, pair) for i, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in costs]
-        heapify(agenda)
-        limit, salt = int(dropout * (1 << 32)), zlib.crc32(word.encode(), seed) if dropout else 0
-        while agenda:
-            _, i, pair = heappop(agenda)
-            j = after[i]
-            if not parts[i] or j >= len(parts) or parts[i] + parts[j] != pair:
-                continue  # one side has been merged otherwise
-            if limit and (((salt ^ i) * 0x9E3779B1 ^ self.ids[pair] * 0x85EBCA77) * 0xC2B2AE3D >> 7) & 0xFFFFFFFF < limit:
-                continue
-            parts[i], parts[j] = pair, ""
-            after[i] = after[j]
-            if after[i] < len(parts):
-                before[after[i]] = i
-                if (new := pair + parts[after[i]]) in costs:
-                    heappush(agenda, (costs[new], i, new))
-            if before[i] >= 0 and (new := parts[before[i]] + pair) in costs:
-                heappush(agenda, (costs[new], before[i], new))
-        ids: list[int] = []
-        for part in filter(None, parts):
-            if part in self.ids:
-                ids.append(self.ids[part])
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that two neighbours make, or NEVER."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
+
+    def _segment(self, words: list[str], seed: int, dropout: float) -> list[bytes]:
+        """Piece ids of words of similar length; each round applies every word's best merge."""
+        n, size = len(words), max(map(len, words))
+        points = np.array(words, f"U{size + 1}").view(np.uint32).reshape(n, size + 1)
+        chars = self.characters[points]
+        chars[np.arange(size + 1) >= np.array(list(map(len, words)))[:, None]] = GONE
+        after = np.tile(np.arange(1, size + 2), (n, 1))
+        before = np.tile(np.arange(-1, size), (n, 1))
+        agenda = np.full((n, size + 1), NEVER)
+        agenda[:, :-1] = self._ranks(chars[:, :-1], chars[:, 1:])
+        salt = np.array([zlib.crc32(w.encode(), seed) for w in words], np.uint64) << np.uint64(32)
+        rows = np.arange(n)
+        while len(rows):
+            at = agenda[rows].argmin(axis=1)
+            rank = agenda[rows, at]
+            rows, at, rank = (x[rank < NEVER] for x in (rows, at, rank))
+            if dropout:
+                drawn = mix(salt[rows] + (at << 20 ^ rank).astype(np.uint64))
+                skipped = (drawn >> np.uint64(32)).astype(np.float64) < dropout * 2**32
+                agenda[rows[skipped], at[skipped]] = NEVER
+                r, i, rank = rows[~skipped], at[~skipped], rank[~skipped]
             else:
-                ids += [self.bytes[b] for b in part.encode()]
-        return np.array(ids, "<u4").tobytes()
-
-    def encode(self, text: str, seed: int = 0, dropout: float = DROPOUT) -> np.ndarray:
-        """Piece ids of a text; without dropout these are the model's own. An empty text has none."""
-        if not text:
-            return np.empty(0, "<u4")
+                r, i = rows, at
+            j = after[r, i]
+            k = after[r, j]
+            chars[r, i], chars[r, j], agenda[r, j], after[r, i] = self.by_rank[rank], GONE, NEVER, k
+            agenda[r, i] = NEVER
+            more = k <= size
+            before[r[more], k[more]] = i[more]
+            agenda[r[more], i[more]] = self._ranks(chars[r[more], i[more]], chars[r[more], k[more]])
+            h = before[r, i]
+            r, i, h = r[h >= 0], i[h >= 0], h[h >= 0]
+            agenda[r, h] = self._ranks(chars[r, h], chars[r, i])
+        if (chars < GONE).any():  # characters that are no piece are written as bytes
+            return [
+                np.array([x for c in row if c != GONE for x in ([c] if c >= 0 else [self.bytes[b] for b in chr(-c - 2).encode()])], "<u4").tobytes()
+                for row in chars.tolist()
+            ]
+        left = chars >= 0
+        data, ends = chars[left].astype("<u4").tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+    def _learn(self, words: list[str], known: dict[str, bytes], seed: int, dropout: float) -> None:
+        odd = [w for w in words if max(w) > "\u0250" and any(c not in self.ids for c in w)]
+        for group in (list(set(words) - set(odd)), odd):
+            group.sort(key=len)
+            first = 0
+            while first < len(group):  # at most twice as long as the shortest, and of a bounded size together
+                end = first + 1
+                limit = 2 * len(group[first]) + 4
+                while end < len(group) and len(group[end]) <= limit and (end - first) * limit < GROUP_CELLS:
+                    end += 1
+                part = group[first:end]
+                known.update(zip(part, self._segment(part, seed, dropout), strict=True))
+                first = end
+
+    def encode(self, texts: list[str], seed: int = 0, dropout: float = DROPOUT) -> list[np.ndarray]:
+        """Piece ids of texts; without dropout these are the model's own. An empty text has none.
+
+        A blank character of the text itself is written as bytes, to tell it
+        from a space.
+        """
         known = self.known.setdefault((seed, dropout), {})
         if len(known) > CACHED_WORDS:
             known.clear()
-        found = []
-        # A blank character of the text itself is written as bytes, to tell it from a space.
-        for k, part in enumerate(text.split(BLANK)):
-            if k:
-                found.append(np.array([self.bytes[b] for b in BLANK.encode()], "<u4").tobytes())
-            for word in WORDS.findall((BLANK if not k else "") + part.replace(" ", BLANK)):
-                ids = known.get(word)
-                if ids is None:
-                    ids = known[word] = self._word(word, seed, dropout)
-                found.append(ids)
-        return np.frombuffer(b"".join(found), "<u4")
+        known[MARK] = np.array([self.bytes[b] for b in BLANK.encode()], "<u4").tobytes()
+        found = [WORDS.findall(BLANK + text.replace(BLANK, MARK).replace(" ", BLANK)) if text else [] for text in texts]
+        self._learn([w for w in {w for words in found for w in words} if w not in known], known, seed, dropout)
+        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in found]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, exactly."""
@@ -122,7 +168,14 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", seed
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoder = _encoder(model_file)
-        ids = [encoder.encode(text.as_py() or "", seed, dropout) for text in batch.column(text_col)]
+        ids, held, chars = [], [], 0
+        for text in batch.column(text_col):
+            held.append(text.as_py() or "")
+            chars += len(held[-1])
+            if chars > GROUP_CHARS:
+                ids += encoder.encode(held, seed, dropout)
+                held, chars = [], 0
+        ids += encoder.encode(held, seed, dropout)
         ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
         column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
         return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "pieces"])
