@@ -32,11 +32,11 @@ ERROR_RATE = 0.05
 
 # Each measure lies between 0 and 1.
 RULES = {
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "capitals": F.col("n_capitals") / F.col("word_chars"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "exclamations": F.col("n_exclamations") / F.col("n_words"),
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "exclamations": "try_divide(n_exclamations, n_words)",
 }
 
 
@@ -131,7 +131,7 @@ def certified_cutoffs(
     than good documents gets no cutoff.
     """
     limit = max_false_rejections / len(RULES)
-    level = {name: F.floor(F.least(F.lit(1.0), F.coalesce(value, F.lit(0.0))) * LEVELS).cast("int") for name, value in RULES.items()}
+    level = {name: F.floor(F.least(F.lit(1.0), F.coalesce(F.expr(value), F.lit(0.0))) * LEVELS).cast("int") for name, value in RULES.items()}
     values = labelled.select(
         F.col(group_col).alias("group"),
         F.col(good_col).alias("good"),
@@ -162,7 +162,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, group_col: str) -> Da
     """Add ``kept``: false if the text fails the base rules or reaches a cutoff of its group."""
     limits = cutoffs.groupBy("group").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_limits"))
     joined = measured.join(F.broadcast(limits), measured[group_col].eqNullSafe(limits["group"]), "left").drop("group")
-    hits = [F.coalesce(value >= F.element_at("_limits", F.lit(name)), F.lit(False)) for name, value in RULES.items()]
+    hits = [F.coalesce(F.expr(value) >= F.element_at("_limits", F.lit(name)), F.lit(False)) for name, value in RULES.items()]
     rejected = hits[0]
     for hit in hits[1:]:
         rejected = rejected | hit

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import blocks, per_batch, word_hashes, words
-from recordflow.llm.rows import SPACE_PATTERN, read_table
+from recordflow.llm.rows import read_table
 
 # Subsequence length, and the weight of each further letter that one spans.
 ORDER = 4
@@ -135,7 +135,7 @@ class ToxicityModel:
 
 def _choose_landmarks(sample: DataFrame, toxic: int, clean: int, n: int) -> list[bytes]:
     """Beginnings of words whose presence tells toxic texts from clean ones best; none begins with another."""
-    found = F.array_distinct(F.split(F.lower("text"), SPACE_PATTERN))
+    found = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))
     shortest, longest = LANDMARK_BYTES
     sizes = F.sequence(F.lit(shortest), F.least(F.char_length("word"), F.lit(longest)))
     words_ = sample.select("toxic", F.monotonically_increasing_id().alias("at"), F.explode(found).alias("word"))
