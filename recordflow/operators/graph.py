@@ -11,10 +11,16 @@ from recordflow.session import checkpoint_root
 MAX_ITERATIONS = 200
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    # Kept in memory (spilling to disk) so the checkpoint writes what was
-    # computed instead of computing it again; the checkpoint cuts the lineage.
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, computing it once.
+
+    It is kept in memory (spilling to disk) only until the checkpoint is
+    written, which else would compute it again.
+    """
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = held.checkpoint()
+    held.unpersist()
+    return written
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
@@ -38,8 +44,8 @@ def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str) -> Da
     # A via value held by a single node links nothing; only shared ones are
     # kept, which usually leaves a small fraction of the links to iterate on.
     shared = pairs.groupBy("v").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("v")
-    edges = _materialize(pairs.join(shared, "v", "left_semi"))
-    labels = _materialize(edges.select("n").distinct().withColumn("label", F.col("n")))
+    edges = materialize(pairs.join(shared, "v", "left_semi"))
+    labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")))
     everyone = nodes.select(F.col(node).alias("n")).distinct()
     for _ in range(MAX_ITERATIONS):
         via_label = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
@@ -50,13 +56,12 @@ def linked_groups(nodes: DataFrame, links: DataFrame, node: str, via: str) -> Da
             F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"),
         )
         hop = labels.select(F.col("n").alias("label"), F.col("label").alias("hop"))
-        jumped = _materialize(
+        jumped = materialize(
             stepped.join(hop, "label", "left").select(
                 "n", "old", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
             )
         )
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
         labels = jumped.select("n", "label")
         if changed == 0:
             return everyone.join(labels, "n", "left").select(

@@ -10,11 +10,11 @@ so no reported pair is an estimate.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import decode_utf8, split_whitespace
+from recordflow.operators.graph import materialize
 from recordflow.session import checkpoint_root
 
 # 12 bands of 6 rows (72 minhashes, few enough for whole-stage code
@@ -40,7 +40,7 @@ def word_sets(files: DataFrame, id_col: str, bytes_col: str, min_words: int = 5)
     # Read by several branches of the search; computed once (decoding and
     # splitting every file is the expensive part) and kept in the checkpoint folder.
     checkpoint_root(files.sparkSession)
-    return sets.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return materialize(sets)
 
 
 def _signatures(sets: DataFrame, num_hashes: int) -> DataFrame:

@@ -115,6 +115,10 @@ def write_enriched(
     """
     guard_write(action_lines, out, input_paths)
     guard_write(profile_lines, out, input_paths)
+    if on_malformed == "fail":
+        # The join skips one side if the other has no rows, so both are checked first.
+        for parsed in (parse_actions(action_lines, "fail"), parse_profiles(profile_lines, "fail")):
+            parsed.write.format("noop").mode("overwrite").save()
     enriched = enrich(
         parse_actions(action_lines, on_malformed),
         parse_profiles(profile_lines, on_malformed),
@@ -191,26 +195,35 @@ def incremental_enrich_since(
 ) -> DataFrame:
     """Enrich only action files that landed after ``cutoff`` (UTC) and append them.
 
-    Each run writes its rows to ``out/enriched/since=<cutoff>`` (a rerun with
-    the same cutoff replaces that part instead of adding rows twice) and
-    records the next cutoff, the latest landing time it processed, under
-    ``out/cutoffs``. Returns the rows this run added.
+    The first run from a cutoff takes all files up to the latest landing time
+    and records that time under ``out/cutoffs`` as the next cutoff; without
+    new files the cutoff stays. A rerun from the same cutoff ends at the
+    recorded time, so files that landed since belong to the next run alone,
+    and it replaces its part ``out/enriched/since=<cutoff>``. Returns the rows
+    of this part.
     """
     out = out or run_dir(spark, "incremental_enrich_since")
+    name = f"since={cutoff.replace(' ', 'T').replace(':', '')}"
     actions = load_table(spark, data_dir, ACTION_LINES).where(F.col("file_mtime") > utc_timestamp(cutoff))
-    part = f"{out}/enriched/since={cutoff.replace(' ', 'T').replace(':', '')}"
+    part = f"{out}/enriched/{name}"
     guard_write(actions, out, _inputs(data_dir))
+    recorded = f"{out}/cutoffs/{name}"
+    if not _exists(spark, recorded):
+        latest = F.coalesce(F.max("file_mtime"), utc_timestamp(cutoff))
+        actions.agg(latest.alias("next_cutoff")).withColumn("previous_cutoff", F.lit(cutoff)).write.mode("overwrite").parquet(recorded)
+    end = spark.read.parquet(recorded).select(F.unix_micros("next_cutoff")).first()[0]
+    actions = actions.where(F.unix_micros("file_mtime") <= end)
     enriched = enrich(parse_actions(actions, "drop"), parse_profiles(load_table(spark, data_dir, PROFILE_LINES), "drop"))
     write_avro(enriched, part, USER_ACTION_LOG, input_paths=_inputs(data_dir))
-    (
-        actions.agg(F.max("file_mtime").alias("next_cutoff"))
-        .withColumn("previous_cutoff", F.lit(cutoff))
-        .write.mode("overwrite")
-        .parquet(f"{out}/cutoffs/since={cutoff.replace(' ', 'T').replace(':', '')}")
-    )
     return read_avro(spark, part, USER_ACTION_LOG)
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    """True if a finished write left ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 # ---------------------------------------------------------------- result SQL
 # DuckDB statements over the input tables registered as views under their
 # names. They restate what the jobs return and serve as independent checks.

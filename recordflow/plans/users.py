@@ -36,13 +36,13 @@ def actions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acting users with no valid profile line; exactly the rows enrichment drops."""
     counts = _actions(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.join(_profiles(spark, data_dir).select("userName"), "userName", "left_anti")
+    return counts.join(_profiles(spark, data_dir).select("userName").distinct(), "userName", "left_anti")
 
 
 def profiles_without_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiled users with no valid action line, with their profile row counts."""
     counts = _profiles(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("profiles"))
-    return counts.join(_actions(spark, data_dir).select("userName"), "userName", "left_anti")
+    return counts.join(_actions(spark, data_dir).select("userName").distinct(), "userName", "left_anti")
 
 
 def users_with_several_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
