@@ -39,7 +39,7 @@ from recordflow.session import run_dir
 from recordflow.sinks.avro import write_avro
 from recordflow.sources.avro import read_avro
 from recordflow.sources.files import read_files
-from recordflow.sources.tables import PACKED_FILES, SMALL_FILES, input_bytes, load_table, spread, table_path
+from recordflow.sources.tables import ARCHIVE_MANIFEST, PACKED_FILES, SMALL_FILES, input_bytes, load_table, spread, table_path
 
 # Target size of one archive file; a single file never exceeds about 2 GB.
 DEFAULT_ARCHIVE_BYTES = 256 * 1024 * 1024
@@ -379,6 +379,27 @@ def already_archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.join(stored, "md5").select("path", "md5", "bytes", "archived_copies")
 
 
+def archive_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the manifest noted at packing time with the stored records, file name by file name.
+
+    Equal entries (MD5 and length) cancel one for one. Of what remains, a noted
+    and a stored entry make one ``changed``; the rest is ``missing`` (noted
+    only) or ``extra`` (stored only). Files that match have no row.
+    """
+    noted = load_table(spark, data_dir, ARCHIVE_MANIFEST).select("file_name", "md5", "bytes", F.lit(1).alias("side"))
+    stored = load_table(spark, data_dir, PACKED_FILES).select(
+        "file_name", checksum("context").alias("md5"), F.octet_length("context").cast("long").alias("bytes"), F.lit(-1).alias("side")
+    )
+    left = noted.unionByName(stored).groupBy("file_name", "md5", "bytes").agg(F.sum("side").alias("n")).where("n != 0")
+    sides = left.groupBy("file_name").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("noted"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("stored")
+    )
+    changed = F.least("noted", "stored")
+    return sides.select(
+        "file_name", (F.col("noted") - changed).alias("missing"), (F.col("stored") - changed).alias("extra"), changed.alias("changed")
+    )
+
+
 def near_duplicate_file_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Pairs of listed files whose word sets have Jaccard similarity of at least ``threshold``."""
     pairs = near_duplicate_pairs(listed_files(spark, data_dir), "path", "content", threshold)
@@ -582,6 +603,15 @@ FROM small_files s JOIN (SELECT md5(context) AS m, count(*) AS n FROM packed_fil
 WHERE s.content IS NOT NULL
 """
 
+MANIFEST_DIFFERENCES_SQL = """
+WITH noted AS (SELECT file_name, md5, bytes FROM archive_manifest),
+stored AS (SELECT file_name, md5(context) AS md5, octet_length(context) AS bytes FROM packed_files),
+m AS (SELECT file_name, count(*) AS m FROM (FROM noted EXCEPT ALL FROM stored) GROUP BY file_name),
+s AS (SELECT file_name, count(*) AS s FROM (FROM stored EXCEPT ALL FROM noted) GROUP BY file_name),
+b AS (SELECT file_name, coalesce(m, 0) AS m, coalesce(s, 0) AS s FROM m FULL JOIN s USING (file_name))
+SELECT file_name, m - least(m, s) AS missing, s - least(m, s) AS extra, least(m, s) AS changed FROM b
+"""
+
 LATEST_PACKED_VERSION_SQL = """
 WITH r AS (SELECT archive, record_no, file_name, md5(context) AS md5 FROM packed_files),
 g AS (SELECT file_name, count(*) AS versions, count(DISTINCT md5) AS contents FROM r GROUP BY file_name),

@@ -164,6 +164,16 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str, out: str | Non
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def quarantine_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rejected lines per file and reason; ``lines`` counts a line once even if its file was listed twice."""
+    actions, profiles = [
+        malformed_lines(load_table(spark, data_dir, table), keep=["path", "offset"]).withColumn("source", F.lit(source))
+        for table, source in ((ACTION_LINES, "action"), (PROFILE_LINES, "profile"))
+    ]
+    per_line = actions.unionByName(profiles).groupBy("source", "path", "reason", "offset").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("source", "path", "reason").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("lines"))
+
+
 def mixed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both line tables as one mixed input of (path, offset, line, file_mtime)."""
     cols = list(LINE_COLUMNS)
@@ -277,6 +287,11 @@ SELECT 'profile' AS source, path, "offset", line,
 FROM profile_tokens WHERE len(t) < 3 OR t[3] = ''
 """
 
+REJECTED_PER_FILE_SQL = f"""
+SELECT source, path, reason, count(*) AS rows, count(DISTINCT "offset") AS lines
+FROM ({REJECTED_LINES_SQL}) GROUP BY source, path, reason
+"""
+
 TAGGED_LINES_SQL = """
 SELECT path, "offset", line,
        CASE WHEN contains(path, 'user-logs-large.txt') THEN 'userLogsLarge'

@@ -9,6 +9,7 @@ ACTION_LINES = "action_lines"
 PROFILE_LINES = "profile_lines"
 SMALL_FILES = "small_files"
 PACKED_FILES = "packed_files"
+ARCHIVE_MANIFEST = "archive_manifest"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -10,7 +10,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SF_SMALL = os.path.join(DATA_ROOT, "sf0.01")
 SF_TINY = os.path.join(DATA_ROOT, "sf0.001")
 ODD = os.path.join(DATA_ROOT, "odd")
-TABLES = ("action_lines", "profile_lines", "small_files", "packed_files")
+TABLES = ("action_lines", "profile_lines", "small_files", "packed_files", "archive_manifest")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

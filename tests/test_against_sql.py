@@ -10,6 +10,7 @@ CASES = {
     "enrich_from_mixed_input": (enrich.enrich_from_mixed_input, enrich.ENRICHED_RECORDS_SQL),
     "incremental_enrich_since": (enrich.incremental_enrich_since, enrich.ENRICHED_SINCE_CUTOFF_SQL),
     "malformed_line_quarantine": (enrich.malformed_line_quarantine, enrich.REJECTED_LINES_SQL),
+    "quarantine_summary_by_file": (enrich.quarantine_summary_by_file, enrich.REJECTED_PER_FILE_SQL),
     "tagged_mixed_scan": (enrich.tagged_mixed_scan, enrich.TAGGED_LINES_SQL),
     "visits_by_province": (visits.visits_by_province, visits.VISITS_BY_PROVINCE_SQL),
     "visits_sorted_single_file": (visits.visits_sorted_single_file, visits.VISITS_NUMBERED_BY_PROVINCE_SQL),
@@ -35,6 +36,7 @@ CASES = {
     "archive_round_trip_check": (archives.archive_round_trip_check, archives.ROUND_TRIP_SQL),
     "recompact_archives": (archives.recompact_archives, archives.STORED_RECORD_MANIFEST_SQL),
     "compact_by_directory": (archives.compact_by_directory, archives.FILES_BY_DIRECTORY_SQL),
+    "archive_manifest_check": (archives.archive_manifest_check, archives.MANIFEST_DIFFERENCES_SQL),
     "listing_audit": (archives.listing_audit, archives.LISTING_AUDIT_SQL),
     "duplicate_content_groups": (archives.duplicate_content_groups, archives.DUPLICATE_CONTENT_SQL),
     "already_archived_files": (archives.already_archived_files, archives.ALREADY_ARCHIVED_SQL),
