@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Every rule rejects documents with a high value of one measure. For each group
-of documents and each rule, all cutoffs of a fixed grid are tested on the
-labelled documents: a cutoff is certified if, by the exact binomial
-distribution, so few rejected good documents would be unlikely were the true
-rate of false rejections above the limit. The error rate is divided by the
-number of tests, so all certified cutoffs hold together.
+Every rule rejects documents with a high value of one measure. One half of a
+group's labelled documents proposes combinations of cutoffs, from cautious to
+bold. The other half tests them in that order: a combination is certified if,
+by the exact binomial distribution, so few rejected good documents would be
+unlikely were the true rate of false rejections above the limit. Tests end at
+the first failure, so they need no correction for their number; the error rate
+is divided by the number of groups only, and all certified cutoffs hold together.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ WINDOW_WORDS = 5
 # Cutoffs tested per rule: 1/LEVELS, 2/LEVELS, ... of the measure's range.
 LEVELS = 25
 
+# Bad documents that a cutoff must catch for each good one it rejects; one
+# combination of cutoffs is proposed per value.
+CAUTION = (1, 4, 16, 64, 256)
+
 # Largest share of good documents that the rules may reject together, and the
-# largest chance that any certified cutoff breaks its part of that limit.
+# largest chance that the certified cutoffs of any group break that limit.
 MAX_FALSE_REJECTIONS = 0.05
 ERROR_RATE = 0.05
 
@@ -117,45 +122,52 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.exp(F.aggregate(steps, start, add, lambda acc: acc["total"]))
 
 
+def _proposed_cutoffs(profiles: DataFrame) -> DataFrame:
+    """Combinations (group, caution, levels by rule); one of less caution rejects all that one of more caution does."""
+    values = profiles.select(
+        "group", "good", "bad", F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("level")) for name in RULES])).alias("v")
+    )
+    counts = values.groupBy("group", "v.rule", "v.level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    above = Window.partitionBy("group", "rule").orderBy(F.desc("level"))
+    reached = counts.select("group", "rule", "level", F.sum("good").over(above).alias("k"), F.sum("bad").over(above).alias("caught"))
+    gains = reached.where("level > 0").withColumn("caution", F.explode(F.array(*map(F.lit, CAUTION))))
+    gains = gains.withColumn("gain", F.col("caught") - F.col("caution") * F.col("k")).where("gain > 0")
+    best = gains.groupBy("group", "caution", "rule").agg(F.max_by("level", F.struct("gain", "level")).alias("level"))
+    return best.groupBy("group", "caution").agg(F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("levels"))
+
+
 def certified_cutoffs(
     labelled: DataFrame,
     group_col: str,
     good_col: str,
+    id_col: str = "doc_id",
     max_false_rejections: float = MAX_FALSE_REJECTIONS,
     error_rate: float = ERROR_RATE,
 ) -> DataFrame:
     """Cutoffs (group, rule, cutoff) certified on measured documents with a boolean ``good_col``.
 
-    Of the certified cutoffs of a group and rule, the one wins that rejects
-    the most bad documents beyond good ones; a rule that rejects no more bad
-    than good documents gets no cutoff.
+    A hash of ``id_col`` decides whether a document proposes or tests. Of the
+    certified combinations of a group, the boldest wins; a rule that rejects
+    no more bad than good documents gets no cutoff.
     """
-    limit = max_false_rejections / len(RULES)
     level = {name: F.floor(F.least(F.lit(1.0), F.coalesce(F.expr(value), F.lit(0.0))) * LEVELS).cast("int") for name, value in RULES.items()}
-    values = labelled.select(
-        F.col(group_col).alias("group"),
-        F.col(good_col).alias("good"),
-        F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), at.alias("level")) for name, at in level.items()])).alias("v"),
-    )
-    counts = values.groupBy("group", "v.rule", "v.level").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    tests = F.pmod(F.xxhash64(id_col), F.lit(2)) == 1
+    profiles = labelled.groupBy(F.col(group_col).alias("group"), tests.alias("tests"), *[at.alias(name) for name, at in level.items()])
+    profiles = cut(profiles.agg(F.count_if(good_col).alias("good"), F.count_if(~F.col(good_col)).alias("bad")))
+    groups = max(1, profiles.select("group").distinct().count())
+
+    proposed = _proposed_cutoffs(profiles.where("not tests")).withColumnRenamed("group", "of")
+    trials = profiles.where("tests").join(F.broadcast(proposed), F.col("group").eqNullSafe(F.col("of")))
+    rejected = F.greatest(*[F.coalesce(F.col(name) >= F.element_at("levels", F.lit(name)), F.lit(False)).cast("int") for name in RULES])
+    # Maps cannot be grouped by; all rows of one combination hold the same.
+    trials = trials.groupBy("group", "caution").agg(
+        F.first("levels").alias("levels"), F.sum("good").alias("n"), F.sum(F.col("good") * rejected).alias("k")
     )
-    whole = Window.partitionBy("group", "rule")
-    above = whole.orderBy(F.desc("level"))
-    tested = counts.select(
-        "group",
-        "rule",
-        "level",
-        F.sum("good").over(whole).alias("n"),
-        F.sum("good").over(above).alias("k"),
-        F.sum("bad").over(above).alias("caught"),
-    ).where("level > 0")
-    groups = counts.select("group").distinct().count()
-    tests = max(1, groups * len(RULES) * LEVELS)
-    plausible = tested.where((F.col("k") < limit * F.col("n")) & (F.col("caught") > F.col("k")))
-    certified = plausible.where(binomial_tail(F.col("k"), F.col("n"), limit) <= error_rate / tests)
-    best = F.max_by("level", F.struct(F.col("caught") - F.col("k"), F.col("level")))
-    return certified.groupBy("group", "rule").agg((best / LEVELS).alias("cutoff"))
+    few = F.col("k") < max_false_rejections * F.col("n")
+    passed = F.when(few, binomial_tail(F.col("k"), F.col("n"), max_false_rejections) <= error_rate / groups).otherwise(F.lit(False))
+    sound = F.min(passed).over(Window.partitionBy("group").orderBy(F.desc("caution")))
+    certified = trials.withColumn("sound", sound).where("sound").groupBy("group").agg(F.min_by("levels", "caution").alias("levels"))
+    return certified.select("group", F.explode("levels").alias("rule", "level")).select("group", "rule", (F.col("level") / LEVELS).alias("cutoff"))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, group_col: str) -> DataFrame:

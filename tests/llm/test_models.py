@@ -61,6 +61,27 @@ def test_certified_rules_reject_junk_and_keep_good_texts(spark, make_docs):
     assert few == 0  # too few labels prove nothing
 
 
+def test_few_hundred_labels_certify_cutoffs_for_each_language(spark, make_docs):
+    ids = range(1000, 2600)
+    rows = [(i, prose(i, 20) if i % 5 else " ".join(f"{w}#%$" for w in prose(i, 20).split()), f"l{i % 4}") for i in ids]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in ids], "doc_id long, quality int")
+    found = {r.doc_id: r.kept for r in quality.judge_quality(make_docs(rows), labels).collect()}
+    assert found == {i: i % 5 > 0 for i in ids}
+
+
+def test_cutoffs_hold_the_limit_together(spark, make_docs):
+    # Good texts have symbols or capitals in 4 % of cases each: either rule alone is within the limit, both are not.
+    def text(i):
+        words = prose(i, 20)
+        return " ".join(f"{w}#%$" for w in words.split()) if i % 25 == 0 else words.upper() if i % 25 == 1 else words
+
+    ids = range(4000)
+    rows = [(i, text(i), "en") for i in ids] + [(i + 4000, text(i % 2), "en") for i in ids]
+    labels = spark.createDataFrame([(i, int(i < 4000)) for i in range(8000)], "doc_id long, quality int")
+    kept = quality.judge_quality(make_docs(rows), labels).where("doc_id < 4000 and kept").count()
+    assert kept >= 0.95 * 4000
+
+
 def test_repeated_words_count_every_window(make_docs):
     texts = [(1, "a b c d e x a b c d e"), (2, "z " * 9), (3, "a b c d"), (4, "1 2 3 4 5 6 1 2 3 4 5 6 7")]
     found = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality.measure(make_docs(texts).drop("n_words")).collect()}
