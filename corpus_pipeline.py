@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.llm.lines import drop_repeated_lines
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.rows import read_table
-from recordflow.llm.similar import similar_groups
+from recordflow.llm.similar import drop_similar_documents
 from recordflow.llm.substrings import drop_repeated_passages
 from recordflow.llm.toxicity import score_toxicity, train_toxicity_model
 from recordflow.session import run_dir
@@ -44,10 +44,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = similar_groups(docs, size=SIMILAR_WORDS, min_percent=SIMILAR_PERCENT)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("dropped_id"), "left_anti").select(*COLUMNS)
+    """Keep one row of each group of near duplicates: the one with the smallest id."""
+    return drop_similar_documents(docs, size=SIMILAR_WORDS, min_percent=SIMILAR_PERCENT).select(*COLUMNS)
 
 
 def drop_common_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

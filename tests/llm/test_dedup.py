@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from conftest_texts import prose
 
+import corpus_pipeline
 from recordflow.llm import similar, substrings
 from recordflow.llm.lines import drop_repeated_lines
 from recordflow.llm.similar import similar_groups
@@ -93,6 +94,17 @@ def test_groups_match_brute_force_over_all_pairs(make_docs, monkeypatch, frequen
     assert sorted(map(tuple, result)) == brute_groups(rows, 4, 85)
 
 
+def test_one_of_repeated_rows_leaves_the_pipeline_stages(spark, make_docs):
+    # Two rows that are the same, two copies without an id, and one id with two texts of which one is a copy.
+    rows = [(1, prose(1, 80)), (1, prose(1, 80)), (None, prose(2, 80)), (None, prose(2, 80)), (3, prose(1, 80)), (3, prose(3, 80)), (4, ""), (None, None)]
+    docs = make_docs(rows).selectExpr("doc_id", "text", "lang", "'web' AS source", "0L AS n_chars")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    expected = Counter([(1, prose(1, 80)), (None, prose(2, 80)), (3, prose(3, 80))])
+    assert Counter((r.doc_id, r.text) for r in kept.collect() if r.text) == expected
+    left = corpus_pipeline.drop_common_passages(spark, kept, "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == expected
+
+
 def test_empty_tables_give_empty_results(make_docs):
     none = make_docs([(1, "x")]).where("false")
     assert drop_repeated_lines(none).count() == drop_repeated_passages(none).count() == similar_groups(none).count() == 0
