@@ -9,6 +9,7 @@ approximation, and a linear support vector machine is trained on sentences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,9 @@ LANDMARK_BYTES = (ORDER, 24)
 # Labelled texts to learn from, per class, at most.
 TRAIN_TEXTS = 10_000
 
+# Windows of long words compared at once.
+WINDOWS = 1 << 15
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BITS = np.array([1 << (b - 97 if 97 <= b < 123 else 26 + b % 38) for b in range(256)], np.uint64)
@@ -56,15 +60,52 @@ def subsequence_kernel(pieces: np.ndarray, landmark: bytes) -> np.ndarray:
     return total
 
 
+def _lacks_few(letters: np.ndarray, landmark: bytes) -> np.ndarray:
+    """Whether sets of letters lack at most a fifth of the landmark's."""
+    wanted = np.bitwise_or.reduce(_BITS[np.frombuffer(landmark, np.uint8)])
+    return np.bitwise_count(wanted & ~letters) <= len(landmark) // 5
+
+
+def _windows(words_: list[bytes], landmark: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of twice the landmark's length that may resemble it: (word, zero-padded bytes), a bounded number at once.
+
+    Only windows that begin with a letter of the landmark count; any other
+    holds no more subsequences than the next one that does.
+    """
+    size = 2 * len(landmark)
+    data = np.frombuffer(b"".join(words_) + bytes(size), np.uint8)
+    ends = np.cumsum([len(word) for word in words_])
+    begins = np.zeros(256, bool)
+    begins[np.frombuffer(landmark, np.uint8)] = True
+    at = np.flatnonzero(begins[data[: ends[-1]]])
+    for first in range(0, len(at), WINDOWS):
+        part = at[first : first + WINDOWS]
+        owner = np.searchsorted(ends, part, side="right")
+        places = part[:, None] + np.arange(size)
+        pieces = np.where(places < ends[owner][:, None], data[places], 0).astype(np.uint8)
+        fits = _lacks_few(np.bitwise_or.reduce(_BITS[pieces], axis=1), landmark)
+        yield owner[fits], pieces[fits]
+
+
 def resemblance(candidates: list[bytes], landmark: bytes) -> np.ndarray:
     """Kernel values of words with a landmark, as shares of the landmark's own value, at most 1.
 
-    A word is compared from its start up to twice the landmark's length: what
-    follows is its ending, and long words hold many subsequences by chance.
+    A word longer than twice the landmark resembles it as much as its most
+    similar window of that length does: over more letters, many subsequences
+    occur by chance.
     """
-    heads = np.array([word[: 2 * len(landmark)] for word in candidates], dtype=f"S{2 * len(landmark)}")
+    size = 2 * len(landmark)
     own = subsequence_kernel(np.frombuffer(landmark, np.uint8)[None, :], landmark)[0]
-    return np.minimum(1.0, subsequence_kernel(heads.view(np.uint8).reshape(len(heads), -1), landmark) / own)
+    found = np.zeros(len(candidates))
+    lengths = np.array([len(word) for word in candidates])
+    short, long = np.flatnonzero(lengths <= size), np.flatnonzero(lengths > size)
+    if len(short):
+        whole = np.array([candidates[i] for i in short], dtype=f"S{size}")
+        found[short] = subsequence_kernel(whole.view(np.uint8).reshape(len(whole), -1), landmark)
+    if len(long):
+        for owner, pieces in _windows([candidates[i] for i in long], landmark):
+            np.maximum.at(found, long[owner], subsequence_kernel(pieces, landmark))
+    return np.minimum(1.0, found / own)
 
 
 def _spelled_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> list[tuple[int, bytes]]:
@@ -94,9 +135,7 @@ def sentence_responses(data: np.ndarray, offsets: np.ndarray, landmarks: list[by
     owner = np.searchsorted(texts, np.arange(len(starts)), side="right") - 1
     at, which, value = [], [], []
     for k, landmark in enumerate(landmarks):
-        wanted = np.bitwise_or.reduce(_BITS[np.frombuffer(landmark, np.uint8)])
-        enough = np.bitwise_count(wanted & ~letters) <= len(landmark) // 5
-        near = np.flatnonzero(enough & (ends - starts >= ORDER))
+        near = np.flatnonzero(_lacks_few(letters, landmark) & (ends - starts >= ORDER))
         if len(near):
             _, one, back = np.unique(word_hashes(data, starts[near], ends[near]), return_index=True, return_inverse=True)
             found = resemblance([data[starts[i] : ends[i]].tobytes() for i in near[one]], landmark)[back]

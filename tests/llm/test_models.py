@@ -39,6 +39,9 @@ def test_insults_are_learnt_and_found_with_gaps(spark, make_docs):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(make_docs(new + ODD), model).collect()}
     assert all(scores[i] >= 0.5 for i in (200, 201, 202, 203))
     assert all(scores[i] < 0.5 for i in (204, 900, 901, 902, 903, 904))
+    inside = ["unbelievable/blorkhead", "what\u00a0a\u00a0blorkhead", "y o u a r e a b l o r k h e a d", "那真是一个很大的blorkhead啊", "q" * 70_000 + "snivelnit"]
+    found = toxicity.score_toxicity(make_docs(list(enumerate(inside))), model).collect()
+    assert all(r.score >= 0.5 for r in found)
     untaught = toxicity.train_toxicity_model(make_docs(rows), labels.where("toxic = 0"))
     assert toxicity.score_toxicity(make_docs(new), untaught).agg(F.max("score")).first()[0] < 0.5
 
