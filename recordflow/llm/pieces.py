@@ -1,15 +1,16 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Merges are applied from an agenda, best first. Each candidate merge is skipped
-with a fixed probability, decided by a hash of the seed, the word, its place
-and the merge. So one seed always gives the same pieces and another seed gives
-others, on any machine and after any retry, and all decode to the same text.
+with a fixed probability, decided by a hash of the seed, the row, the word's
+position in its text and the number of the step. So a word's segmentation varies
+from place to place, but one seed always gives the same pieces, on any machine
+and after any retry, and all decode to the same text. Only segmentations without
+a skipped merge are cached; they serve all places where no merge is skipped.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.arrays import mix, per_batch
-from recordflow.llm.rows import read_table
+from recordflow.llm.rows import ROW_HASH, read_table
 
 DROPOUT = 0.1
 BLANK = "▁"
@@ -35,6 +36,12 @@ GROUP_CELLS = 1 << 19
 GROUP_CHARS = 1 << 21
 
 
+def _skips(keys: np.ndarray, step: int, dropout: float) -> np.ndarray:
+    """Whether the merge of this step is skipped, for words with these keys."""
+    drawn = mix(keys ^ mix(np.full(1, step + 1, np.uint64)))
+    return (drawn >> np.uint64(32)).astype(np.float64) < dropout * 2**32
+
+
 class PieceEncoder:
     """A byte-pair SentencePiece model with byte fallback, read from its file."""
 
@@ -66,7 +73,13 @@ class PieceEncoder:
             self.surface[i] = pieces[i].replace(BLANK, " ").encode()
         for value, i in self.bytes.items():
             self.surface[i] = bytes([value])
-        self.known: dict[tuple[int, float], dict[str, bytes]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the cache: each word's number, and by number its pieces, its merges and whether it has characters that are no piece."""
+        self.known = {MARK: 0}
+        self.pieces = [np.array([self.bytes[b] for b in BLANK.encode()], "<u4").tobytes()]
+        self.steps, self.odd = np.zeros(1, np.int64), np.zeros(1, bool)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that two neighbours make, or NEVER."""
@@ -74,8 +87,8 @@ class PieceEncoder:
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
 
-    def _segment(self, words: list[str], seed: int, dropout: float) -> list[bytes]:
-        """Piece ids of words of similar length; each round applies every word's best merge."""
+    def _segment(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of words of similar length, and steps taken; each step applies or skips every word's best merge."""
         n, size = len(words), max(map(len, words))
         points = np.array(words, f"U{size + 1}").view(np.uint32).reshape(n, size + 1)
         chars = self.characters[points]
@@ -84,15 +97,14 @@ class PieceEncoder:
         before = np.tile(np.arange(-1, size), (n, 1))
         agenda = np.full((n, size + 1), NEVER)
         agenda[:, :-1] = self._ranks(chars[:, :-1], chars[:, 1:])
-        salt = np.array([zlib.crc32(w.encode(), seed) for w in words], np.uint64) << np.uint64(32)
-        rows = np.arange(n)
+        rows, steps, step = np.arange(n), np.zeros(n, np.int64), 0
         while len(rows):
             at = agenda[rows].argmin(axis=1)
             rank = agenda[rows, at]
             rows, at, rank = (x[rank < NEVER] for x in (rows, at, rank))
+            steps[rows] += 1
             if dropout:
-                drawn = mix(salt[rows] + (at << 20 ^ rank).astype(np.uint64))
-                skipped = (drawn >> np.uint64(32)).astype(np.float64) < dropout * 2**32
+                skipped = _skips(keys[rows], step, dropout)
                 agenda[rows[skipped], at[skipped]] = NEVER
                 r, i, rank = rows[~skipped], at[~skipped], rank[~skipped]
             else:
@@ -107,42 +119,73 @@ class PieceEncoder:
             h = before[r, i]
             r, i, h = r[h >= 0], i[h >= 0], h[h >= 0]
             agenda[r, h] = self._ranks(chars[r, h], chars[r, i])
+            step += 1
         if (chars < GONE).any():  # characters that are no piece are written as bytes
             return [
                 np.array([x for c in row if c != GONE for x in ([c] if c >= 0 else [self.bytes[b] for b in chr(-c - 2).encode()])], "<u4").tobytes()
                 for row in chars.tolist()
-            ]
+            ], steps
         left = chars >= 0
         data, ends = chars[left].astype("<u4").tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
-        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-
-    def _learn(self, words: list[str], known: dict[str, bytes], seed: int, dropout: float) -> None:
-        odd = [w for w in words if max(w) > "\u0250" and any(c not in self.ids for c in w)]
-        for group in (list(set(words) - set(odd)), odd):
-            group.sort(key=len)
-            first = 0
+        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], steps
+
+    def _segment_all(self, words: list[str], odd: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of any words, and steps taken; ``odd`` words have characters that are no piece."""
+        pieces, steps = [b""] * len(words), np.zeros(len(words), np.int64)
+        lengths = np.array(list(map(len, words)), np.int64)
+        for group in (np.flatnonzero(~odd), np.flatnonzero(odd)):
+            group = group[np.argsort(lengths[group], kind="stable")]
+            ordered, first = lengths[group], 0
             while first < len(group):  # at most twice as long as the shortest, and of a bounded size together
-                end = first + 1
-                limit = 2 * len(group[first]) + 4
-                while end < len(group) and len(group[end]) <= limit and (end - first) * limit < GROUP_CELLS:
-                    end += 1
+                limit = 2 * int(ordered[first]) + 4
+                end = min(int(np.searchsorted(ordered, limit, side="right")), first + max(1, GROUP_CELLS // limit))
                 part = group[first:end]
-                known.update(zip(part, self._segment(part, seed, dropout), strict=True))
+                found, steps[part] = self._segment([words[i] for i in part.tolist()], keys[part], dropout)
+                for i, ids in zip(part.tolist(), found, strict=True):
+                    pieces[i] = ids
                 first = end
+        return pieces, steps
+
+    def _learn(self, words: list[str]) -> None:
+        """Cache the words' segmentations without skipped merges."""
+        odd = np.array([max(w) > "\u0250" and any(c not in self.ids for c in w) for w in words], bool)
+        pieces, steps = self._segment_all(words, odd, np.zeros(len(words), np.uint64), 0.0)
+        self.known.update(zip(words, range(len(self.pieces), len(self.pieces) + len(words)), strict=True))
+        self.pieces += pieces
+        self.steps, self.odd = np.concatenate([self.steps, steps]), np.concatenate([self.odd, odd])
 
-    def encode(self, texts: list[str], seed: int = 0, dropout: float = DROPOUT) -> list[np.ndarray]:
+    def encode(self, texts: list[str], seed: int = 0, dropout: float = DROPOUT, keys: np.ndarray | None = None) -> list[np.ndarray]:
         """Piece ids of texts; without dropout these are the model's own. An empty text has none.
 
-        A blank character of the text itself is written as bytes, to tell it
-        from a space.
+        ``keys`` are 64-bit numbers that tell the texts' rows apart (their
+        places in the list, if left out). A blank character of the text itself
+        is written as bytes, to tell it from a space.
         """
-        known = self.known.setdefault((seed, dropout), {})
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        known[MARK] = np.array([self.bytes[b] for b in BLANK.encode()], "<u4").tobytes()
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
         found = [WORDS.findall(BLANK + text.replace(BLANK, MARK).replace(" ", BLANK)) if text else [] for text in texts]
-        self._learn([w for w in {w for words in found for w in words} if w not in known], known, seed, dropout)
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in found]
+        every = [w for words in found for w in words]
+        self._learn([w for w in dict.fromkeys(every) if w not in self.known])
+        which = np.array([self.known[w] for w in every], np.int64)
+        pieces = [self.pieces[i] for i in which.tolist()]
+        sizes = np.array(list(map(len, found)), np.int64)
+        ends = np.cumsum(sizes)
+        if dropout:
+            rows = np.arange(len(texts), dtype=np.uint64) if keys is None else keys
+            rows = mix(rows ^ mix(np.full(len(texts), seed % 2**64, np.uint64) + np.uint64(1)))
+            places = np.arange(len(every)) - np.repeat(ends - sizes, sizes)
+            drawn = mix(np.repeat(rows, sizes) + places.astype(np.uint64))
+            varied, left, step = np.zeros(len(every), bool), np.flatnonzero(self.steps[which]), 0
+            while len(left):
+                skipped = _skips(drawn[left], step, dropout)
+                varied[left[skipped]] = True
+                step += 1
+                left = left[~skipped & (self.steps[which[left]] > step)]
+            at = np.flatnonzero(varied)
+            others, _ = self._segment_all([every[i] for i in at.tolist()], self.odd[which[at]], drawn[at], dropout)
+            for i, ids in zip(at.tolist(), others, strict=True):
+                pieces[i] = ids
+        return [np.frombuffer(b"".join(pieces[b - n : b]), "<u4") for n, b in zip(sizes.tolist(), ends.tolist(), strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, exactly."""
@@ -157,31 +200,37 @@ def _encoder(model_file: str) -> PieceEncoder:
     return _encoders.get(model_file) or _encoders.setdefault(model_file, PieceEncoder(model_file))
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, text_col: str = "text", seed: int = 0, dropout: float = DROPOUT, id_col: str = "doc_id"
+) -> DataFrame:
     """Add ``pieces``, the piece ids of each text (null or empty text: an empty array).
 
-    ``seed`` picks the segmentation, such as one per training epoch; words
-    that repeat are segmented alike within one seed. ``dropout`` is the
+    ``seed`` picks the segmentation, such as one per training epoch. Within one
+    seed, a word that repeats is segmented anew at each place; only rows with
+    the same ``id_col`` and text get the same pieces. ``dropout`` is the
     probability to skip a merge, 0 for the model's own segmentation. All rows
     and other columns stay; a column named ``pieces`` is replaced.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoder = _encoder(model_file)
+        keys = batch.column(ROW_HASH).to_numpy().view(np.uint64)
         ids, held, chars = [], [], 0
         for text in batch.column(text_col):
             held.append(text.as_py() or "")
             chars += len(held[-1])
             if chars > GROUP_CHARS:
-                ids += encoder.encode(held, seed, dropout)
+                ids += encoder.encode(held, seed, dropout, keys[len(ids) : len(ids) + len(held)])
                 held, chars = [], 0
-        ids += encoder.encode(held, seed, dropout)
+        ids += encoder.encode(held, seed, dropout, keys[len(ids) :])
         ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
         column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
-        return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "pieces"])
+        names = [n for n in batch.schema.names if n != ROW_HASH]
+        return pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], column], [*names, "pieces"])
 
     rows = docs.drop("pieces")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    rows = rows.withColumn(ROW_HASH, F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
     return rows.mapInArrow(per_batch(work), f"{schema}, pieces array<int>")
 
 

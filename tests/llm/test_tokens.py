@@ -55,6 +55,21 @@ def test_pieces_decode_to_the_same_text_for_any_seed(make_docs, tokenizers):
     assert len(versions) == 2
 
 
+def test_a_word_is_segmented_anew_at_each_place(make_docs, tokenizers):
+    file = os.path.join(tokenizers, "piece_bpe_32k.model")
+    encoder = PieceEncoder(file)
+    words = [tuple(x.tolist()) for x in encoder.encode(["understanding"] * 2000, 1, 0.1)]
+    own = tuple(encoder.encode(["understanding"], 1, 0.0)[0].tolist())
+    merges = int(encoder.steps[encoder.known["▁understanding"]])
+    assert len(set(words)) > 5
+    # After a skipped merge, others can still lead to the same pieces.
+    assert 0.9**merges - 0.05 < words.count(own) / 2000 < 0.95
+    rows = encode_pieces(make_docs([(i, "understanding " * 50) for i in (1, 2, 2)]), file, seed=1).collect()
+    pieces = {(r.doc_id, tuple(r.pieces)) for r in rows}
+    assert len(pieces) == 2 and len({p for _, p in pieces}) == 2
+    assert all(len(p) > len(encoder.encode(["understanding " * 50], 1, 0.0)[0]) for _, p in pieces)
+
+
 def test_without_dropout_pieces_are_the_models_own(tokenizers):
     file = os.path.join(tokenizers, "piece_bpe_32k.model")
     texts = [text for text in [*ODD, prose(3, 300)] if text and "▁" not in text]
