@@ -5,13 +5,14 @@ with the smallest hash inside the window. Equal windows have equal minimisers,
 so all windows of one minimiser can be compared in one bucket, and a run of
 windows travels there as one packed string of words. A minimiser that occurs
 only once in the corpus cannot belong to a repeated window; its windows do not
-travel at all.
+travel at all. Of minimisers too frequent for one bucket, windows travel as
+hashes, which are summed up before they meet.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,17 @@ from recordflow.llm.rows import ROW_HASH, ROW_ID, ROW_KEY, cut, join_by_row, key
 WINDOW_WORDS = 35
 GROUP_WORDS = 8
 
-# A bucket with more runs of windows than this is divided by window.
+# Windows of a minimiser with more runs than this are counted by hash.
 BUCKET_RUNS = 20_000
+
+# A key is hot if more than this share of all rows has it; so there are at
+# most 1 / HOT_SHARE hot keys, whatever the size of the corpus.
+HOT_SHARE = 1e-4
+HOT_LEAST = 200
+
 # Packed bytes that one task compares at once.
 CHUNK_BYTES = 1 << 23
+CHUNK_WINDOWS = 1 << 17
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, size: int, group: int) -> tuple[np.ndarray, ...]:
@@ -73,48 +81,89 @@ def _key_schema(rows: DataFrame) -> str:
     return f"{ROW_ID} {rows.schema[ROW_ID].dataType.simpleString()}, {ROW_HASH} long"
 
 
-def _pack_runs(texts: DataFrame, size: int) -> DataFrame:
-    """Send the wanted runs of each text on their way, as (row key, first, n, bucket, packed words).
+def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows to the ``copies`` of their keys; hot keys are broadcast, so their rows stay where they are."""
+    least = max(HOT_LEAST, int(HOT_SHARE * rows.count()))
+    hot = counts.where(F.col("copies") > least)
+    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(counts.where(F.col("copies") <= least), keys)
+    return rows.join(F.broadcast(hot), keys).unionByName(others)
 
-    ``wanted`` lists (first, n, minimiser, crowded). Runs of crowded buckets
-    are cut into single windows, each with a bucket of its own content.
-    """
+
+def _wanted_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have any of the runs, with their list (first, n, minimiser) as ``wanted``."""
+    wanted = runs.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "n", "least")).alias("wanted"))
+    return join_by_row(texts, wanted, "inner").select(*ROW_KEY, "text", "wanted")
+
+
+def _per_chunk(work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from work(batch)
+
+    return run
+
+
+def _wanted_runs(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, dict, list[bytes]]]:
+    """The wanted runs of each text: row in the batch, run, and the words of all its windows."""
+    wanted = batch.column("wanted")
+    for begin, _, data, offsets in blocks(batch.column("text")):
+        starts, ends, at = words(data, offsets)
+        raw = data.tobytes()
+        for i in range(len(offsets) - 1):
+            for run in wanted[begin + i].as_py():
+                a, b = at[i] + run["first"], at[i] + run["first"] + run["n"] + size - 2
+                yield begin + i, run, raw[starts[a] : ends[b]].split()
+
+
+def _pack_runs(texts: DataFrame, size: int) -> DataFrame:
+    """Send the wanted runs of each text on their way, as (row key, first, n, bucket, packed words)."""
 
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        wanted = batch.column("wanted")
         out: list[list] = [[], [], [], [], []]
         held = 0
-        for begin, _, data, offsets in blocks(batch.column("text")):
-            starts, ends, at = words(data, offsets)
-            raw = data.tobytes()
-            for i in range(len(offsets) - 1):
-                for run in wanted[begin + i].as_py():
-                    steps = [(run["first"], run["n"])]
-                    if run["crowded"]:
-                        steps = [(k, 1) for k in range(run["first"], run["first"] + run["n"])]
-                    for first, n in steps:
-                        a, b = at[i] + first, at[i] + first + n + size - 2
-                        packed = b" ".join(raw[starts[a] : ends[b]].split())
-                        bucket = run["least"] if not run["crowded"] else int.from_bytes(hash_bytes(packed), "little", signed=True)
-                        for column, value in zip(out, (begin + i, first, n, bucket, packed), strict=True):
-                            column.append(value)
-                        held += len(packed)
-                if held > CHUNK_BYTES:
-                    yield _packed_batch(batch, out)
-                    out, held = [[], [], [], [], []], 0
+        for row, run, found in _wanted_runs(batch, size):
+            packed = b" ".join(found)
+            for column, value in zip(out, (row, run["first"], run["n"], run["least"], packed), strict=True):
+                column.append(value)
+            held += len(packed)
+            if held > CHUNK_BYTES:
+                yield _packed_batch(batch, out)
+                out, held = [[], [], [], [], []], 0
         if out[0]:
             yield _packed_batch(batch, out)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield from work(batch)
+    return texts.mapInArrow(_per_chunk(work), f"{_key_schema(texts)}, first int, n int, bucket long, packed binary")
+
+
+def _hash_windows(texts: DataFrame, size: int) -> DataFrame:
+    """(row key, first, h1, h2) of every window in the wanted runs: 128 bits, so unequal windows don't meet."""
+
+    def batch_of(batch: pa.RecordBatch, rows: list[int], firsts: list[int], digests: list[bytes]) -> pa.RecordBatch:
+        keys = [batch.column(k).take(pa.array(rows, pa.int64())) for k in ROW_KEY]
+        h1, h2 = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([*keys, pa.array(firsts, pa.int32()), pa.array(h1.copy()), pa.array(h2.copy())], [*ROW_KEY, "first", "h1", "h2"])
+
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows, firsts, digests = [], [], []
+        for row, run, found in _wanted_runs(batch, size):
+            for k in range(run["n"]):
+                rows.append(row), firsts.append(run["first"] + k)
+                digests.append(hashlib.blake2b(b" ".join(found[k : k + size]), digest_size=16).digest())
+            if len(rows) > CHUNK_WINDOWS:
+                yield batch_of(batch, rows, firsts, digests)
+                rows, firsts, digests = [], [], []
+        if rows:
+            yield batch_of(batch, rows, firsts, digests)
 
-    return texts.mapInArrow(run, f"{_key_schema(texts)}, first int, n int, bucket long, packed binary")
+    return texts.mapInArrow(_per_chunk(work), f"{_key_schema(texts)}, first int, h1 long, h2 long")
 
 
-def hash_bytes(value: bytes) -> bytes:
-    return hashlib.blake2b(value, digest_size=8).digest()
+def _count_by_hash(windows: DataFrame) -> DataFrame:
+    """(row key, first, mask) of windows that occur elsewhere; equal ones are summed up per task before they meet."""
+    windows = cut(windows)
+    repeated = cut(windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    return _join_counts(windows, repeated, ["h1", "h2"]).select(*ROW_KEY, "first", F.lit(1).cast("long").alias("mask"))
 
 
 def _packed_batch(batch: pa.RecordBatch, out: list[list]) -> pa.RecordBatch:
@@ -199,13 +248,15 @@ def drop_repeated_passages(
     rows = keyed(docs, id_col, text_col)
     texts = rows.select(*ROW_KEY, F.coalesce(text_col, F.lit("")).alias("text"))
     runs = cut(_list_runs(texts, size, group))
-    shared = runs.groupBy("least").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1")
-    shared = shared.select("least", (F.col("runs") > BUCKET_RUNS).alias("crowded"))
-    suspects = runs.join(shared, "least").groupBy(*ROW_KEY)
-    suspects = suspects.agg(F.collect_set(F.struct("first", "n", "least", "crowded")).alias("wanted"))
-    packed = _pack_runs(join_by_row(texts, suspects, "inner").select(*ROW_KEY, "text", "wanted"), size)
-    sorted_runs = packed.repartition("bucket").sortWithinPartitions("bucket")
-    repeated = _count_in_buckets(sorted_runs, size).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("first", "mask")).alias("found"))
+    shared = cut(runs.groupBy("least").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    suspects = _join_counts(runs, shared, ["least"])
+    packed = _pack_runs(_wanted_texts(texts, suspects.where(F.col("copies") <= BUCKET_RUNS)), size)
+    repeated = _count_in_buckets(packed.repartition("bucket").sortWithinPartitions("bucket"), size)
+    if not shared.where(F.col("copies") > BUCKET_RUNS).isEmpty():
+        crowded = _wanted_texts(texts, suspects.where(F.col("copies") > BUCKET_RUNS))
+        repeated = repeated.unionByName(_count_by_hash(_hash_windows(crowded, size)))
+    # Repeated rows find the same windows; a set holds them once.
+    repeated = repeated.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "mask")).alias("found"))
     repeated = cut(repeated)
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -61,6 +61,22 @@ def test_repeated_passages_match_brute_force(make_docs, monkeypatch, crowded):
     assert sorted(map(tuple, result)) == brute_passages(rows, 35)
 
 
+def test_copies_of_a_frequent_passage_do_not_share_a_bucket(make_docs, monkeypatch):
+    monkeypatch.setattr(substrings, "BUCKET_RUNS", 5)
+    monkeypatch.setattr(substrings, "HOT_LEAST", 20, raising=False)
+    compare, largest = substrings._count_in_buckets, []
+
+    def spy(runs, size):
+        largest.append(runs.groupBy("bucket").count().agg({"count": "max"}).first()[0] or 0)
+        return compare(runs, size)
+
+    monkeypatch.setattr(substrings, "_count_in_buckets", spy)
+    rows = [(i, f"{prose(i, 20)} {prose(1000, 50)} {prose(2000 + i % 20, 40)}") for i in range(60)]
+    result = drop_repeated_passages(make_docs(rows)).select("n_words", "n_removed", "text").collect()
+    assert sorted(map(tuple, result)) == brute_passages(rows, 35)
+    assert largest[0] <= 5
+
+
 def brute_groups(rows, size, percent):
     lower = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
     sets = []
