@@ -269,10 +269,12 @@ def repeated_blocks(pages: DataFrame) -> DataFrame:
     repeats = cut(met.where("a != b").select("suffix", "n"))
     total = repeats.agg(F.sum("n")).first()[0] or 0
     hot = F.col("n") > math.ceil(total / HOT_PARTS)
-    asked = places.where("asked")
-    often = asked.join(F.broadcast(repeats.where(hot)), "suffix")
-    rest = asked.join(repeats.where(hot).select("suffix").hint("broadcast"), "suffix", "left_anti").join(repeats.where(~hot), "suffix")
-    found = often.unionByName(rest).select(*ROW_KEY, F.explode(F.sequence("first", "last")).alias("place"))
+    asked = places.where("asked").join(F.broadcast(repeats.where(hot).select("suffix", F.lit(True).alias("hot"))), "suffix", "left")
+    # Places of hot repeats have their answer; a hash of the place deals them out evenly over the tasks of the next join.
+    open_ = F.when(F.col("hot").isNull(), F.col("suffix")).otherwise(F.xxhash64(*ROW_KEY, "first", "last"))
+    rest = repeats.where(~hot).select(F.col("suffix").alias("open"), F.lit(True).alias("cold"))
+    answered = asked.withColumn("open", open_).join(rest, "open", "left").where(F.col("hot") | F.col("cold"))
+    found = answered.select(*ROW_KEY, F.explode(F.sequence("first", "last")).alias("place"))
     return found.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("repeated"))
 
 
@@ -298,7 +300,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(ROW_ID), batch.column("url"), stored, sizes], ["id", "url", "text", "n_chars"])
 
     kind = rows.schema[ROW_ID].dataType.simpleString()
-    joined = join_by_row(rows, F.broadcast(repeated) if few else repeated)
+    joined = join_by_row(rows, repeated, few=few)
     texts = joined.select(ROW_ID, "url", "html", "repeated").mapInArrow(run, f"id {kind}, url string, text string, n_chars long")
     return texts.withColumnsRenamed({"id": id_col, "url": url_col})
 

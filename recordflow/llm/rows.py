@@ -52,8 +52,11 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return docs.withColumns({ROW_ID: F.col(id_col), ROW_HASH: F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))})
 
 
-def join_by_row(docs: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
-    """Join per-row results to keyed documents; the results are the hashed side, so texts are not sorted."""
-    right = found.withColumnsRenamed({name: f"{name}_r" for name in ROW_KEY}).hint("shuffle_hash")
+def join_by_row(docs: DataFrame, found: DataFrame, how: str = "left", few: bool = False) -> DataFrame:
+    """Join per-row results to keyed documents; the results are the hashed side, so texts are not sorted.
+
+    With ``few`` results, which the caller has counted, texts are not shuffled either.
+    """
+    right = found.withColumnsRenamed({name: f"{name}_r" for name in ROW_KEY}).hint("broadcast" if few else "shuffle_hash")
     on = docs[ROW_ID].eqNullSafe(right[f"{ROW_ID}_r"]) & (docs[ROW_HASH] == right[f"{ROW_HASH}_r"])
     return docs.join(right, on, how).drop(*[f"{name}_r" for name in ROW_KEY])
