@@ -1,6 +1,7 @@
 """DataFrame operators: parsing, conforming, joins, counts, tokens, graphs, similarity."""
 
 from recordflow.operators.aggregate import count_by, top_by_count
+from recordflow.operators.asof import join_as_of
 from recordflow.operators.conform import conform
 from recordflow.operators.encode import indicator
 from recordflow.operators.expand import expand_counts
@@ -31,6 +32,7 @@ __all__ = [
     "explode_tokens",
     "hot_keys",
     "indicator",
+    "join_as_of",
     "join_on_key",
     "join_small",
     "line_is_valid",

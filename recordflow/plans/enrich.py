@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.paths import log_hour, utc_timestamp
+from recordflow.operators.asof import join_as_of
 from recordflow.operators.encode import indicator
 from recordflow.operators.join import DEFAULT_ROWS_PER_TASK, join_on_key, sampled_hot_keys
 from recordflow.operators.parse import ACTION_FIELDS, PROFILE_FIELDS, malformed_lines, parse_fields
@@ -151,6 +152,35 @@ def enrich_action_logs(spark: SparkSession, data_dir: str, out: str | None = Non
     return read_avro(spark, f"{out}/enriched", USER_ACTION_LOG)
 
 
+def enrich_as_of(actions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Parsed action rows with the one profile of their user that was in force in the log hour.
+
+    That is the profile row from the file that landed last by the start of the
+    hour, then the one with the greatest path and offset. Later profile
+    changes don't alter the result, and repeated profile rows don't multiply
+    it. Actions of users without a profile by then are left out.
+    """
+    joined = join_as_of(
+        actions.select("userName", "actionType", "ipAddress", "hour"),
+        profiles,
+        "userName",
+        "hour",
+        "file_mtime",
+        take=("gender", "provience"),
+        newest=("path", "offset"),
+    )
+    return joined.select("userName", "actionType", "ipAddress", indicator("gender").alias("gender"), "provience")
+
+
+def enrich_as_of_action_hour(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Enrich action lines with the profile in force at their log hour; writes and returns ``UserActionLog`` Avro."""
+    out = out or run_dir(spark, "enrich_as_of_action_hour")
+    actions = parse_actions(load_table(spark, data_dir, ACTION_LINES), "drop")
+    profiles = parse_profiles(load_table(spark, data_dir, PROFILE_LINES), "drop")
+    write_avro(enrich_as_of(actions, profiles), f"{out}/enriched", USER_ACTION_LOG, input_paths=_inputs(data_dir))
+    return read_avro(spark, f"{out}/enriched", USER_ACTION_LOG)
+
+
 def malformed_line_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run the enrichment in drop mode and return the quarantine written next to its records."""
     out = out or run_dir(spark, "malformed_line_quarantine")
@@ -277,6 +307,13 @@ ENRICHED_SINCE_CUTOFF_SQL = VALID_LINES_SQL + (
     f"WHERE file_mtime > TIMESTAMPTZ '{DEFAULT_CUTOFF}+00'"
 )
 
+ENRICHED_AS_OF_HOUR_SQL = VALID_LINES_SQL + """
+SELECT a.userName, a.actionType, a.ipAddress, CAST(p.gender = 'man' AS INTEGER) AS gender, p.provience
+FROM (SELECT *, row_number() OVER () AS n FROM actions) a
+JOIN profiles p ON a.userName = p.userName AND epoch_us(p.file_mtime) <= epoch_us(a.hour)
+QUALIFY row_number() OVER (PARTITION BY a.n ORDER BY p.file_mtime DESC, p.path DESC, p."offset" DESC) = 1
+"""
+
 REJECTED_LINES_SQL = VALID_LINES_SQL + """
 SELECT 'action' AS source, path, "offset", line,
        CASE WHEN len(t) < 3 THEN 'too_few_fields' ELSE 'empty_third_field' END AS reason

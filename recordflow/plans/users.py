@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.paths import log_day
@@ -127,6 +127,31 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retention(active: DataFrame, user_col: str, day_col: str) -> DataFrame:
+    """(first_day, days_since, users, cohort_users) of distinct users and the days on which they were active.
+
+    The days of a user are merged into bitmaps of 64 days while rows are read,
+    so a user who is active all the time costs a few numbers per task. Users
+    with equal bitmaps are counted together before their days are unfolded.
+    """
+    day = F.unix_date(day_col)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    words = active.where(F.col(day_col).isNotNull()).groupBy(user_col, F.floor(day / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmaps = words.groupBy(user_col).agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+    alike = bitmaps.groupBy("bitmap").agg(F.count(F.lit(1)).alias("users"))
+    set_bits = lambda part: F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit(part["bits"], i) == 1)
+    days = F.flatten(F.transform("bitmap", lambda part: F.transform(set_bits(part), lambda i: part["word"] * 64 + i)))
+    unfolded = alike.select("users", days.alias("days")).select("users", F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    counted = unfolded.groupBy("first", (F.col("day") - F.col("first")).alias("days_since")).agg(F.sum("users").alias("users"))
+    cohort = F.max(F.when(F.col("days_since") == 0, F.col("users"))).over(Window.partitionBy("first"))
+    return counted.select(F.date_from_unix_date("first").alias("first_day"), "days_since", "users", cohort.alias("cohort_users"))
+
+
+def user_retention_by_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users come back: per first active day and days since then, the users active again."""
+    return retention(_actions(spark, data_dir).select("userName", log_day("path").alias("day")), "userName", "day")
+
+
 def shared_address_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked, directly or through others, by a shared IP address."""
     # The distinct (user, address) pairs are all the job needs from the lines;
@@ -254,6 +279,15 @@ SELECT CAST(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS day
 FROM actions GROUP BY day
 """
 
+USER_RETENTION_SQL = VALID_LINES_SQL + """,
+active AS (
+  SELECT DISTINCT userName, CAST(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS day FROM actions),
+firsts AS (SELECT userName, min(day) AS first_day FROM active GROUP BY userName)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_since, count(*) AS users,
+       (SELECT count(*) FROM firsts f WHERE f.first_day = firsts.first_day) AS cohort_users
+FROM active JOIN firsts USING (userName) GROUP BY first_day, days_since
+"""
+
 LATEST_PROFILE_PER_USER_SQL = VALID_LINES_SQL + """
 SELECT userName, gender, CAST(gender = 'man' AS INTEGER) AS gender_code, provience, file_mtime
 FROM profiles

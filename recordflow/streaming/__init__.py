@@ -14,16 +14,19 @@ from recordflow.streaming.logs import (
     start_hourly_visits_stream,
     start_visits_stream,
 )
+from recordflow.streaming.profiles import read_profile_table, start_profile_stream
 
 __all__ = [
     "read_current_visits",
     "read_enriched_stream_output",
     "read_hourly_visits",
+    "read_profile_table",
     "read_stream_manifest",
     "read_word_totals_stream",
     "start_compaction_stream",
     "start_enrich_stream",
     "start_hourly_visits_stream",
+    "start_profile_stream",
     "start_visits_stream",
     "start_word_count_stream",
 ]

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import ODD, SF_SMALL, duck, spark_rows, sql_rows
-from recordflow.plans import archives, enrich, logfiles, users, visits
+from recordflow.plans import archives, daily, enrich, logfiles, users, visits
 
 CASES = {
     "enrich_action_logs": (enrich.enrich_action_logs, enrich.ENRICHED_RECORDS_SQL),
@@ -30,6 +30,8 @@ CASES = {
     "user_activity_summary": (users.user_activity_summary, users.USER_ACTIVITY_SUMMARY_SQL),
     "daily_active_users": (users.daily_active_users, users.DAILY_ACTIVE_USERS_SQL),
     "profile_snapshot_upsert": (users.profile_snapshot_upsert, users.LATEST_PROFILE_PER_USER_SQL),
+    "daily_province_report_refresh": (daily.daily_province_report_refresh, daily.REFRESHED_DAYS_SQL),
+    "user_retention_by_first_day": (users.user_retention_by_first_day, users.USER_RETENTION_SQL),
     "late_file_report": (logfiles.late_file_report, logfiles.LATE_FILES_SQL),
     "log_file_inventory": (logfiles.log_file_inventory, logfiles.LOG_FILE_INVENTORY_SQL),
     "compact_small_files": (archives.compact_small_files, archives.LISTED_FILE_MANIFEST_SQL),
