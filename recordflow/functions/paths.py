@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import quote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +56,29 @@ def base_name(path: Column | str) -> Column:
     """Everything after the last ``/`` of a path."""
     p = _col(path)
     return F.regexp_extract(p, r"([^/]*)$", 1)
+
+
+# File systems allow 255 bytes for a name and about 4096 for a path.
+_NAME_LIMIT, _PATH_LIMIT = 200, 3000
+
+
+def _safe_name(part: str) -> str:
+    name = quote(part, safe=" ")
+    if name[:1] in (".", "_"):  # not '.' or '..', and not hidden from Spark's readers
+        name = f"%{ord(name[0]):02X}{name[1:]}"
+    if len(name) > _NAME_LIMIT:
+        name = f"{name[:100]}={hashlib.sha256(part.encode()).hexdigest()}"
+    return name
+
+
+def safe_relative_path(stored_name: str) -> str:
+    """A path for a file of any stored name that stays inside its folder; different names have different paths.
+
+    Characters other than ASCII letters, digits, spaces and ``.-_~`` are
+    written as %XX. Folders end with ``+``, so a file and a folder of one name
+    can stand side by side. Names that are too long for a file system are cut
+    and end with ``=`` and their SHA-256. Windows names become a single name.
+    """
+    *folders, last = stored_name.split("/")
+    path = "/".join([*[f"{_safe_name(folder)}+" for folder in folders], _safe_name(last) or "%"])
+    return path if len(path) <= _PATH_LIMIT else f"={hashlib.sha256(stored_name.encode()).hexdigest()}"

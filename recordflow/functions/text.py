@@ -123,3 +123,16 @@ def decode_text(c: Column | str, charset: str = "utf-8") -> Column:
     if codecs.lookup(charset).name == "utf-8":
         return decode_utf8(c)
     return F.pandas_udf(_decoder(charset), T.StringType())(_col(c))
+
+
+# GBK text in practice: ASCII and pairs of the blocks for punctuation, full-width forms and common characters.
+_GBK_TEXT = r"^(?:[\x00-\x7F]|[\xA1\xA3\xB0-\xD6\xD8-\xF7][\xA1-\xFE]|\xD7[\xA1-\xF9])*+\z"
+
+
+def detect_charset(c: Column | str) -> Column:
+    """'UTF-8' for well-formed UTF-8, 'GBK' for bytes that read as GBK text from start to end, else 'unknown'.
+
+    Both tests run over the bytes inside Spark; nothing is decoded by guess.
+    """
+    one_character_a_byte = F.decode(_col(c), "ISO-8859-1")
+    return F.when(is_valid_utf8(c), "UTF-8").when(one_character_a_byte.rlike(_GBK_TEXT), "GBK").otherwise("unknown")

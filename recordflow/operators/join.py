@@ -126,3 +126,24 @@ def join_small(
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.join(small, on=on, how=how)
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, count_col: str, parts: int = 10_000) -> DataFrame:
+    """Join rows to a lookup that has one row per key and tells how many ``rows`` have it.
+
+    Keys with more than one of ``parts`` equal shares of all rows are
+    broadcast; there can't be more than ``parts`` of them. All others are
+    shuffled, where none is large enough to hold up a task. Rows are read
+    once, and rows without a match vanish.
+    """
+    values = F.struct(*[c for c in lookup.columns if c != key])
+    total = lookup.agg(F.sum(count_col)).first()[0] or 0
+    hot = F.col(count_col) > math.ceil(total / parts)
+    known = rows.join(F.broadcast(lookup.where(hot).select(key, values.alias("_hot"))), key, "left")
+    # Rows that have their answer are dealt out evenly: no key of theirs is looked up.
+    deal = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
+    rest = lookup.where(~hot).select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_deal"), values.alias("_rest"))
+    open_key = F.when(F.col("_hot").isNull(), F.col(key))
+    joined = known.withColumns({"_deal": deal.cast("long"), "_key": open_key}).join(rest, ["_key", "_deal"], "left")
+    found = joined.withColumn("_found", F.coalesce("_hot", "_rest")).where(F.col("_found").isNotNull())
+    return found.select(*rows.columns, "_found.*")
