@@ -12,10 +12,10 @@ file_name, context).
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.paths import base_name, parent_directory
@@ -34,15 +34,17 @@ from recordflow.operators.graph import linked_groups
 from recordflow.operators.join import join_small
 from recordflow.operators.similarity import near_duplicate_pairs, similar_set_pairs, word_sets
 from recordflow.operators.tokens import tokens_of_bytes, word_counts
-from recordflow.schemas import SMALL_FILE, WORD_COUNT, RecordSchema, load_schema
+from recordflow.schemas import SMALL_FILE, STORED_RECORD, WORD_COUNT, RecordSchema, load_schema
 from recordflow.session import run_dir
 from recordflow.sinks.avro import write_avro
 from recordflow.sources.avro import read_avro
 from recordflow.sources.files import read_files
-from recordflow.sources.tables import ARCHIVE_MANIFEST, PACKED_FILES, SMALL_FILES, input_bytes, load_table, spread, table_path
+from recordflow.sources.tables import ARCHIVE_MANIFEST, PACKED_FILES, SMALL_FILES, load_table, spread, table_path
 
 # Target size of one archive file; a single file never exceeds about 2 GB.
 DEFAULT_ARCHIVE_BYTES = 256 * 1024 * 1024
+# Size of archives from which single files are fetched.
+INDEXED_ARCHIVE_BYTES = 1024 * 1024
 INT_MAX = 2_147_483_647
 QUANTILE_ACCURACY = 10_000
 
@@ -75,20 +77,21 @@ def manifest(files: DataFrame, name_col: str = "fileName", bytes_col: str = "con
     )
 
 
-# Stored file bytes are compressed; packed archives are not. The size of an
-# archive set is estimated as this many times the bytes of its input files.
-EXPANSION_ESTIMATE = 4
+# Folder level of archives that one task had to split.
+ARCHIVE_NO = "archive_no"
 
 
-def archive_count(files: DataFrame, size: F.Column, target_bytes: int) -> int:
-    """Number of archive files so that each holds about ``target_bytes``.
-
-    Uses the input files' sizes when the rows come from files (no pass over
-    the data); otherwise sums the byte sizes in one aggregate.
-    """
-    stored = input_bytes(files)
-    total = stored * EXPANSION_ESTIMATE if stored is not None else (files.agg(F.sum(size)).first()[0] or 0)
-    return max(1, math.ceil(total / target_bytes))
+def archive_numbers(sizes: Iterator[pd.Series], target_bytes: int) -> Iterator[pd.Series]:
+    """Number the records of a task so that those of one number hold at most ``target_bytes``, or are a single record."""
+    number, held = 0, 0
+    for batch in sizes:
+        numbers = []
+        for size in batch:
+            if held and held + size > target_bytes:
+                number, held = number + 1, 0
+            held += size
+            numbers.append(number)
+        yield pd.Series(numbers, dtype="int32")
 
 
 def pack(
@@ -97,26 +100,35 @@ def pack(
     *,
     name_col: str = "fileName",
     bytes_col: str = "context",
-    size_col: str | None = None,
     target_bytes: int = DEFAULT_ARCHIVE_BYTES,
     input_paths: Sequence[str] = (),
     mode: str = "overwrite",
 ) -> None:
     """Write every row as one ``SmallFile`` record into archives under ``out``.
 
-    Scans already split their input into partitions of bounded size. When
-    fewer archives are needed than there are partitions, neighbouring
-    partitions are merged without a shuffle; only when partitions are larger
-    than an archive should be are the rows spread over more partitions.
+    No archive holds more than ``target_bytes`` of content, unless it holds a
+    single file, however well the stored input was compressed. Rows are not
+    shuffled: partitions are written as they are read if they fit, small ones
+    are merged, and a task that has more than one archive's worth starts a new
+    archive whenever the next file no longer fits.
     """
-    size = F.col(size_col) if size_col else F.octet_length(bytes_col)
-    n = archive_count(files, size, target_bytes)
+    parts = files.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(bytes_col)).alias("bytes"))
+    sizes = parts.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.max("bytes"), F.lit(0)), F.count(F.lit(1))).first()
+    total, largest, count = map(int, sizes)
     records = files.select(F.col(name_col).alias("fileName"), F.col(bytes_col).alias("context"))
-    if n < records.rdd.getNumPartitions():
-        records = records.coalesce(n)
+    if total <= target_bytes:
+        write_avro(records.coalesce(1), out, SMALL_FILE, input_paths=input_paths, mode=mode)
+    elif largest <= target_bytes and count <= 1 + 3 * total // target_bytes:
+        write_avro(records, out, SMALL_FILE, input_paths=input_paths, mode=mode)
     else:
-        records = records.repartition(n)
-    write_avro(records, out, SMALL_FILE, input_paths=input_paths, mode=mode)
+
+        @F.pandas_udf("int")
+        def number(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            return archive_numbers(sizes, target_bytes)
+
+        merged = records.coalesce(total // target_bytes)
+        numbered = merged.withColumn(ARCHIVE_NO, number.asNondeterministic()(F.octet_length("context")))
+        write_avro(numbered, out, SMALL_FILE, input_paths=input_paths, mode=mode, partition_by=[ARCHIVE_NO])
 
 
 def read_archives(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -125,7 +137,26 @@ def read_archives(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     A few large archives can come back as fewer splits than there are task
     slots; they are then spread like a single-split table.
     """
-    return spread(read_avro(spark, path))
+    return spread(read_avro(spark, path).drop(ARCHIVE_NO))
+
+
+def pack_indexed_archives(
+    spark: SparkSession, data_dir: str, out: str | None = None, limit: int = INDEXED_ARCHIVE_BYTES
+) -> DataFrame:
+    """Pack every listed file into archives of at most ``limit`` bytes, with an index of where each file lies.
+
+    The index, (fileName, archive, md5, bytes), is read back from the archives
+    and written beside them under ``out/index``; ``archive`` is a path below
+    ``out``. With it, one file can be fetched by reading one archive.
+    """
+    out = out or run_dir(spark, "pack_indexed_archives")
+    pack(listed_files(spark, data_dir), f"{out}/archives", name_col="path", bytes_col="content",
+         target_bytes=limit, input_paths=[table_path(data_dir, SMALL_FILES)])
+    place = F.regexp_extract(F.col("_metadata.file_path"), r"/(archives/(?:[^/]*=[^/]*/)?[^/]*)$", 1)
+    packed = read_avro(spark, f"{out}/archives").select("fileName", place.alias("archive"), "context")
+    index = packed.select("fileName", "archive", checksum("context").alias("md5"), F.octet_length("context").cast("long").alias("bytes"))
+    index.write.mode("overwrite").parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index")
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -212,43 +243,42 @@ def recompact_archives(spark: SparkSession, data_dir: str, out: str | None = Non
     return manifest(read_archives(spark, f"{out}/archives"))
 
 
-def archive_round_trip_check(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Pack the listed files, read the archives back and compare MD5 and length per entry.
+def compare_manifests(source: DataFrame, archived: DataFrame) -> DataFrame:
+    """Each entry of a source manifest beside the entry that an archive holds for it.
 
-    Entries are matched by name and content: both sides are counted per
-    (fileName, md5, bytes) and paired per name, so an entry listed twice is
-    compared twice without comparing every copy with every other.
+    Equal entries meet first, as often as both sides have them. What is left
+    is paired by name, so a damaged record shows its own MD5 and length; an
+    entry without any record has nulls. Entries are counted before they are
+    paired, so copies never meet all other copies.
     """
+    entry = ["fileName", "md5", "bytes"]
+    sides = source.select(*entry, F.lit(1).alias("s"), F.lit(0).alias("a")).unionByName(
+        archived.select(*entry, F.lit(0).alias("s"), F.lit(1).alias("a"))
+    )
+    counted = sides.groupBy(*entry).agg(F.sum("s").alias("s"), F.sum("a").alias("a"))
+    pair = ["fileName", "md5_source", "bytes_source", "md5_archive", "bytes_archive"]
+    both = counted.select(
+        "fileName", F.col("md5").alias("md5_source"), F.col("bytes").alias("bytes_source"),
+        F.col("md5").alias("md5_archive"), F.col("bytes").alias("bytes_archive"), F.least("s", "a").alias("n"),
+    )
+    in_name = Window.partitionBy("fileName").orderBy("md5", "bytes")
+
+    def left_over(more: str, less: str, side: str) -> DataFrame:
+        rest = expand_counts(counted.select(*entry, (F.col(more) - F.col(less)).alias("n")), "n")
+        return rest.select("fileName", F.col("md5").alias(f"md5_{side}"), F.col("bytes").alias(f"bytes_{side}"), F.row_number().over(in_name).alias("place"))
+
+    damaged = left_over("s", "a", "source").join(left_over("a", "s", "archive"), ["fileName", "place"], "left")
+    equal = expand_counts(both, "n").withColumn("same", F.lit(True))
+    return equal.select(*pair, "same").unionByName(damaged.select(*pair, F.lit(False).alias("same")))
+
+
+def archive_round_trip_check(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Pack the listed files, read the archives back and compare MD5 and length per entry."""
     out = out or run_dir(spark, "archive_round_trip_check")
     files = listed_files(spark, data_dir)
     pack(files, f"{out}/archives", name_col="path", bytes_col="content",
          input_paths=[table_path(data_dir, SMALL_FILES)])
-    source = manifest(files, "path", "content").groupBy("fileName", "md5", "bytes").agg(F.count(F.lit(1)).alias("n_src"))
-    back = manifest(read_archives(spark, f"{out}/archives")).groupBy("fileName", "md5", "bytes").agg(
-        F.count(F.lit(1)).alias("n_arc")
-    )
-    s = source.select("fileName", F.col("md5").alias("md5_source"), F.col("bytes").alias("bytes_source"), "n_src")
-    a = back.select("fileName", F.col("md5").alias("md5_archive"), F.col("bytes").alias("bytes_archive"), "n_arc")
-    matched = s.join(a, (s.fileName == a.fileName) & (s.md5_source == a.md5_archive) & (s.bytes_source == a.bytes_archive), "left")
-    same = matched.select(
-        s.fileName, "md5_source", "bytes_source", "md5_archive", "bytes_archive",
-        F.least(F.col("n_src"), F.coalesce(F.col("n_arc"), F.lit(0))).alias("n_same"),
-        (F.col("n_src") - F.least(F.col("n_src"), F.coalesce(F.col("n_arc"), F.lit(0)))).alias("n_missing"),
-    )
-    equal_rows = expand_counts(
-        same.where(F.col("n_same") > 0).drop("n_missing").withColumn("same", F.lit(True)), "n_same"
-    )
-    lost = expand_counts(
-        same.where(F.col("n_missing") > 0).select(
-            "fileName", "md5_source", "bytes_source",
-            F.lit(None).cast("string").alias("md5_archive"), F.lit(None).cast("long").alias("bytes_archive"),
-            "n_missing", F.lit(False).alias("same"),
-        ),
-        "n_missing",
-    )
-    return equal_rows.select(
-        "fileName", "md5_source", "bytes_source", "md5_archive", "bytes_archive", "same"
-    ).unionByName(lost)
+    return compare_manifests(manifest(files, "path", "content"), manifest(read_archives(spark, f"{out}/archives")))
 
 
 # ---------------------------------------------------------------- inspection
@@ -265,9 +295,16 @@ def inspect(records: DataFrame, name_col: str = "file_name", bytes_col: str = "c
     )
 
 
-def inspect_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, UTF-8 text and MD5 of every stored archive record."""
-    return inspect(stored_records(spark, data_dir))
+def inspect_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the stored records as archive files and list what they hold: name, UTF-8 text and MD5.
+
+    The files keep each record's archive and number, and are read back with
+    the schema in their headers.
+    """
+    out = out or run_dir(spark, "inspect_archive")
+    records = stored_records(spark, data_dir).withColumnRenamed("file_name", "fileName")
+    write_avro(records, f"{out}/archives", STORED_RECORD, input_paths=[table_path(data_dir, PACKED_FILES)])
+    return inspect(read_archives(spark, f"{out}/archives"), name_col="fileName")
 
 
 def inspect_archive_gbk(spark: SparkSession, data_dir: str) -> DataFrame:

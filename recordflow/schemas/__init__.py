@@ -1,9 +1,10 @@
 """Record schemas of the stored datasets.
 
-Three Avro records are written and read by the jobs:
+Four Avro records are written and read by the jobs:
 
 * ``UserActionLog``: one action-log line enriched with the user's profile.
 * ``SmallFile``: one packed file of an archive (name and raw bytes).
+* ``StoredRecord``: the same with the archive and position it came from.
 * ``WordCount``: one word and its number of occurrences.
 
 Field names are part of the stored format and are resolved by name when a
@@ -71,6 +72,7 @@ def _packaged(name: str) -> RecordSchema:
 
 USER_ACTION_LOG = _packaged("user_action_log.avsc")
 SMALL_FILE = _packaged("small_file.avsc")
+STORED_RECORD = _packaged("stored_record.avsc")
 WORD_COUNT = _packaged("word_count.avsc")
 
 
