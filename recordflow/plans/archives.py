@@ -35,7 +35,7 @@ from recordflow.operators.join import join_small
 from recordflow.operators.similarity import near_duplicate_pairs, similar_set_pairs, word_sets
 from recordflow.operators.tokens import tokens_of_bytes, word_counts
 from recordflow.schemas import SMALL_FILE, STORED_RECORD, WORD_COUNT, RecordSchema, load_schema
-from recordflow.session import run_dir
+from recordflow.session import checkpoint_root, run_dir
 from recordflow.sinks.avro import write_avro
 from recordflow.sources.avro import read_avro
 from recordflow.sources.files import read_files
@@ -556,44 +556,64 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_word_counts(spark: SparkSession, table: str, new_counts: DataFrame, batch_key: str,
-                      input_paths: Sequence[str] = ()) -> DataFrame:
-    """Add ``new_counts`` to the WordCount table under ``table``, word by word.
+def _merged_parts(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the finished parts of a table of word totals."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/files-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(status.getPath().getParent().getName().split("-")[1]) for status in found or [])
 
-    The table is a base part plus delta parts (``table/part=<key>``); a merge
-    writes only its own delta, named by ``batch_key``, so a rerun with the same
-    new files replaces that delta instead of counting it twice. Returns the
-    merged totals, failing if any exceeds the int range.
+
+def merge_word_counts(files: DataFrame, table: str, input_paths: Sequence[str] = ()) -> int:
+    """Add the words of files (path, content) to a table of word totals, each file once; returns how many were new.
+
+    The table is a list of parts: word counts under ``table/counts-<n>`` and
+    the files they came from under ``table/files-<n>``. A merge counts only
+    files that no part has yet, compared by path and bytes and as often as
+    they are listed, and writes one more part. Earlier parts are not touched.
+    The list of files is written last, so a part is either whole or is written
+    again by the next merge.
     """
-    write_word_counts(new_counts, f"{table}/part={batch_key}", input_paths=input_paths)
-    return read_word_totals(spark, table)
+    spark = files.sparkSession
+    parts = _merged_parts(spark, table)
+    entry = ["path", "md5"]
+    listed = files.select("path", checksum("content").alias("md5")).groupBy(*entry).agg(F.count(F.lit(1)).alias("n"))
+    listed = listed.withColumn("copies", F.col("n"))
+    if parts:
+        known = spark.read.parquet(*[f"{table}/files-{i}" for i in parts]).select(*entry, (-F.col("n")).alias("n"), F.lit(0).alias("copies"))
+        listed = listed.unionByName(known).groupBy(*entry).agg(F.sum("n").alias("n"), F.sum("copies").alias("copies"))
+    part = max(parts, default=-1) + 1
+    checkpoint_root(spark)
+    new = listed.where("n > 0").checkpoint()
+    if parts and new.isEmpty():
+        return 0
+    contents = join_small(files.withColumn("md5", checksum("content")), new, entry)
+    words = contents.select("n", "copies", F.explode(tokens_of_bytes("content")).alias("word"))
+    # All copies of a file are read, but only the new ones count.
+    places = words.groupBy("word", "n", "copies").agg(F.count(F.lit(1)).alias("places"))
+    words = places.groupBy("word").agg(F.sum(F.expr("places div copies * n")).alias("count"))
+    write_word_counts(words, f"{table}/counts-{part}", input_paths=input_paths)
+    new.select(*entry, "n").write.mode("overwrite").parquet(f"{table}/files-{part}")
+    return new.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
 def read_word_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Totals of a WordCount table kept as base and delta parts."""
-    parts = read_avro(spark, f"{table}/part=*", WORD_COUNT)
-    totals = parts.groupBy("word").agg(F.sum(F.col("count").cast("long")).alias("count"))
+    """Totals over all finished parts of a table of word counts; fails if one exceeds the int range."""
+    parts = [f"{table}/counts-{i}" for i in _merged_parts(spark, table)]
+    counts = read_avro(spark, parts, WORD_COUNT)
+    totals = counts.groupBy("word").agg(F.sum(F.col("count").cast("long")).alias("count"))
     return check_int_counts(totals).select("word", F.col("count").cast("int").alias("count"))
 
 
-def files_batch_key(files: DataFrame, name_col: str, bytes_col: str) -> str:
-    """A key naming a set of files by content, for idempotent merges."""
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(F.col(name_col), checksum(bytes_col)).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 64):016x}"
-
-
 def word_count_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Merge word counts of the listed files into the stored totals of the archives."""
+    """Merge the words of newly listed files into the stored totals of the archives, which are counted only once."""
     table = table or f"{run_dir(spark, 'word_count_merge')}/word_totals"
     inputs = [table_path(data_dir, PACKED_FILES), table_path(data_dir, SMALL_FILES)]
-    write_word_counts(word_counts(stored_records(spark, data_dir), "context"), f"{table}/part=base",
-                      input_paths=inputs)
-    files = listed_files(spark, data_dir)
-    key = files_batch_key(files, "path", "content")
-    return merge_word_counts(spark, table, word_counts(files, "content"), f"new-{key}", inputs)
+    if not _merged_parts(spark, table):
+        records = stored_records(spark, data_dir)
+        place = F.concat_ws("#", "archive", F.col("record_no").cast("string"))
+        merge_word_counts(records.select(place.alias("path"), F.col("context").alias("content")), table, inputs)
+    merge_word_counts(listed_files(spark, data_dir), table, inputs)
+    return read_word_totals(spark, table)
 
 
 # ---------------------------------------------------------------- result SQL
