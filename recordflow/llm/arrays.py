@@ -14,10 +14,11 @@ BLOCK_BYTES = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+_BASE = 0x9E3779B97F4A7C15
+
+# Random numbers for each byte at each of the first places of a word; later places are rare and computed.
+_CODED = 64
+_BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 64, _CODED * 256, dtype=np.uint64)
 
 
 def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -51,17 +52,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        known = np.multiply.accumulate(steps)
-        if n <= 4 * BLOCK_BYTES:
-            _powers[base] = known
-    return known[:n]
-
-
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte ranges (starts, ends) of all words, and each text's offsets among the words."""
     inside = ~_SPACE[data]
@@ -77,10 +67,21 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte ranges; equal bytes have equal hashes wherever they stand."""
+    """64-bit hashes of byte ranges in order, none overlapping the next; equal bytes have equal hashes wherever they stand.
+
+    Each byte adds a random number for its value and place in the range. No
+    pattern of letters makes such sums meet, as it can for sums of powers.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    if len(starts):
+        begins = starts.astype(np.int32)
+        place = np.arange(len(data), dtype=np.int32)
+        place[starts[0] :] -= np.repeat(begins, np.diff(np.append(begins, len(data))))
+        parts = _BYTE_CODES[(place & (_CODED - 1)) * 256 + data]
+        far = np.flatnonzero(place >= _CODED)
+        parts[far] = mix((place[far].astype(np.uint64) << np.uint64(8) | data[far]) * np.uint64(_BASE))
+        np.cumsum(parts, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) + (ends - starts).astype(np.uint64))
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:

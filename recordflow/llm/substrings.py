@@ -1,52 +1,70 @@
 """Removal of passages that occur elsewhere, by exact counts of word windows.
 
-Consecutive windows of a text mostly share their minimiser, the word group
-with the smallest hash inside the window. Equal windows have equal minimisers,
-so all windows of one minimiser can be compared in one bucket, and a run of
-windows travels there as one packed string of words. A minimiser that occurs
-only once in the corpus cannot belong to a repeated window; its windows do not
-travel at all. Of minimisers too frequent for one bucket, windows travel as
-hashes, which are summed up before they meet.
+Consecutive windows of a text mostly share their minimiser, the first of all
+word groups inside the window in an order given by hashes. Equal windows have
+equal minimisers, so all windows of one minimiser can be compared in one
+bucket, and a run of windows travels there as one packed string of words. A
+minimiser that occurs only once in the corpus cannot belong to a repeated
+window; nearly all of its windows do not travel.
+
+Word groups of frequent phrases come last in the order. A window that holds a
+part of such a phrase then goes to the bucket of its own words, and only
+windows inside the phrase, which are the same few everywhere, meet in a bucket
+of the phrase. Each task sends equal strings once, with their number.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import blocks, per_batch, shingles, word_hashes, words
+from recordflow.llm.arrays import blocks, mix, per_batch, shingles, word_hashes, words
 from recordflow.llm.rows import ROW_HASH, ROW_ID, ROW_KEY, cut, join_by_row, keyed, read_table
+from recordflow.operators.join import join_counted
 
 WINDOW_WORDS = 35
 GROUP_WORDS = 8
 
-# Windows of a minimiser with more runs than this are counted by hash.
-BUCKET_RUNS = 20_000
+# Windows that one packed string holds at most: one bit each in the answer.
+RUN_WINDOWS = 64
 
-# A key is hot if more than this share of all rows has it; so there are at
-# most 1 / HOT_SHARE hot keys, whatever the size of the corpus.
-HOT_SHARE = 1e-4
-HOT_LEAST = 200
+# Texts from which frequent word groups are learnt, and how often a group has to occur in them.
+# The sample only decides which bucket a window goes to, never whether it is found.
+SAMPLE_TEXTS = 10_000
+FREQUENT_LEAST = 20
+FREQUENT_SHARE = 4e-6
+
+# The filter of shared minimisers: bits per minimiser, and its greatest size. A
+# fuller filter lets more windows travel, but loses none.
+FILTER_BITS = 16
+FILTER_SEEDS = (1, 2, 3)
+FILTER_BLOCK = 1 << 20
+FILTER_MOST = 1 << 30
 
 # Packed bytes that one task compares at once.
 CHUNK_BYTES = 1 << 23
-CHUNK_WINDOWS = 1 << 17
+
+_LAST = np.uint64(1 << 63)
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray, size: int, group: int) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, offsets: np.ndarray, size: int, group: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one minimiser: (text, first window, number of windows, minimiser); and the words' ranges."""
     starts, ends, texts = words(data, offsets)
-    hashes = shingles(word_hashes(data, starts, ends), group)
+    order = shingles(word_hashes(data, starts, ends), group) >> np.uint64(1)
     span = size - group + 1
-    if len(hashes) < span:
+    if len(order) < span:
         none = np.empty(0, np.int64)
         return none, none, none, np.empty(0, np.uint64), starts, ends, texts
-    least, spot, width = hashes, np.arange(len(hashes)), 1
+    if len(frequent):
+        often = frequent[np.minimum(np.searchsorted(frequent, order), len(frequent) - 1)] == order
+        order = np.where(often, order | _LAST, order)
+    least, spot, width = order, np.arange(len(order)), 1
     while width < span:  # leftmost minima over doubling widths
         step = min(width, span - width)
         left = least[:-step] <= least[step:]
@@ -58,179 +76,235 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, size: int, group: int) ->
     least, spot = least[texts[owner] + place], spot[texts[owner] + place]
     new = np.ones(len(least), bool)
     new[1:] = (spot[1:] != spot[:-1]) | (owner[1:] != owner[:-1])
+    if span > RUN_WINDOWS:
+        within = np.arange(len(least)) - np.maximum.accumulate(np.where(new, np.arange(len(least)), 0))
+        new |= within % RUN_WINDOWS == 0
     first = np.flatnonzero(new)
     return owner[first], place[first], np.diff(np.append(first, len(least))), least[first], starts, ends, texts
 
 
-def _list_runs(rows: DataFrame, size: int, group: int) -> DataFrame:
-    """(row key, first, n, minimiser) of all runs, without their words."""
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = []
-        for first, _, data, offsets in blocks(batch.column("text")):
-            owner, place, n, least, *_ = window_runs(data, offsets, size, group)
-            parts.append((owner + first, place, n, least.view(np.int64)))
-        owner, place, n, least = (np.concatenate(x) for x in zip(*parts, strict=True))
-        keys = [batch.column(k).take(pa.array(owner)) for k in ROW_KEY]
-        return pa.RecordBatch.from_arrays([*keys, pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(least)], [*ROW_KEY, "first", "n", "least"])
-
-    return rows.mapInArrow(per_batch(work), f"{_key_schema(rows)}, first int, n int, least long")
-
-
 def _key_schema(rows: DataFrame) -> str:
     return f"{ROW_ID} {rows.schema[ROW_ID].dataType.simpleString()}, {ROW_HASH} long"
 
 
-def _join_counts(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Join rows to the ``copies`` of their keys; hot keys are broadcast, so their rows stay where they are."""
-    least = max(HOT_LEAST, int(HOT_SHARE * rows.count()))
-    hot = counts.where(F.col("copies") > least)
-    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(counts.where(F.col("copies") <= least), keys)
-    return rows.join(F.broadcast(hot), keys).unionByName(others)
+def _frequent_groups(texts: DataFrame, group: int) -> np.ndarray:
+    """Word groups of phrases that many texts share, sorted; learnt from a bounded sample."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
+    drawn = texts.where(F.pmod(F.xxhash64(*ROW_KEY, F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for _, _, data, offsets in blocks(batch.column("text")):
+            starts, ends, _ = words(data, offsets)
+            found.append(shingles(word_hashes(data, starts, ends), group) >> np.uint64(1))
+        values, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["value", "n"])
 
-def _wanted_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The texts that have any of the runs, with their list (first, n, minimiser) as ``wanted``."""
-    wanted = runs.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "n", "least")).alias("wanted"))
-    return join_by_row(texts, wanted, "inner").select(*ROW_KEY, "text", "wanted")
+    counts = cut(drawn.select("text").mapInArrow(per_batch(work), "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1"))
+    least = max(FREQUENT_LEAST, FREQUENT_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
+    return np.sort(counts.where(F.col("n") > least).select("value").toArrow()["value"].to_numpy().view(np.uint64))
 
 
-def _per_chunk(work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield from work(batch)
+def _shared_minimisers(texts: DataFrame, size: int, group: int, frequent: np.ndarray) -> DataFrame:
+    """Minimisers of more than one run."""
 
-    return run
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [window_runs(data, offsets, size, group, frequent)[3] for _, _, data, offsets in blocks(batch.column("text"))]
+        values, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n > 1)], ["least", "twice"])
 
+    met = texts.select("text").mapInArrow(per_batch(work), "least long, twice boolean")
+    return met.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where("n > 1 OR twice").select("least")
 
-def _wanted_runs(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, dict, list[bytes]]]:
-    """The wanted runs of each text: row in the batch, run, and the words of all its windows."""
-    wanted = batch.column("wanted")
-    for begin, _, data, offsets in blocks(batch.column("text")):
-        starts, ends, at = words(data, offsets)
-        raw = data.tobytes()
-        for i in range(len(offsets) - 1):
-            for run in wanted[begin + i].as_py():
-                a, b = at[i] + run["first"], at[i] + run["first"] + run["n"] + size - 2
-                yield begin + i, run, raw[starts[a] : ends[b]].split()
 
+def _slots(minimisers: np.ndarray, size: int) -> np.ndarray:
+    """Places of minimisers in a filter of ``size`` bits, a power of two; one row per seed."""
+    return np.stack([mix(minimisers ^ np.uint64(seed << 40)) & np.uint64(size - 1) for seed in FILTER_SEEDS]).astype(np.int64)
 
-def _pack_runs(texts: DataFrame, size: int) -> DataFrame:
-    """Send the wanted runs of each text on their way, as (row key, first, n, bucket, packed words)."""
 
-    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        out: list[list] = [[], [], [], [], []]
-        held = 0
-        for row, run, found in _wanted_runs(batch, size):
-            packed = b" ".join(found)
-            for column, value in zip(out, (row, run["first"], run["n"], run["least"], packed), strict=True):
-                column.append(value)
-            held += len(packed)
-            if held > CHUNK_BYTES:
-                yield _packed_batch(batch, out)
-                out, held = [[], [], [], [], []], 0
-        if out[0]:
-            yield _packed_batch(batch, out)
+def _filter_of(minimisers: DataFrame) -> np.ndarray:
+    """A Bloom filter of minimisers as packed bits: built in blocks on the executors, and never larger than ``FILTER_MOST``."""
+    count = max(1, minimisers.count())
+    size = min(FILTER_MOST, max(FILTER_BLOCK, 1 << (FILTER_BITS * count - 1).bit_length()))
 
-    return texts.mapInArrow(_per_chunk(work), f"{_key_schema(texts)}, first int, n int, bucket long, packed binary")
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        slots = np.unique(_slots(batch.column("least").to_numpy().view(np.uint64), size))
+        return pa.RecordBatch.from_arrays([pa.array(slots // FILTER_BLOCK), pa.array((slots % FILTER_BLOCK).astype(np.int32))], ["block", "bit"])
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            block, bit = batch.column("block").to_numpy(), batch.column("bit").to_numpy()
+            for b in np.unique(block).tolist():
+                held.setdefault(b, np.zeros(FILTER_BLOCK, bool))[bit[block == b]] = True
+        for b, bits in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([np.packbits(bits).tobytes()])], ["block", "bits"])
+
+    placed = minimisers.mapInArrow(per_batch(place), "block long, bit int").repartition("block")
+    whole = np.zeros(size // 8, np.uint8)
+    for row in placed.mapInArrow(fill, "block long, bits binary").toLocalIterator():
+        whole[row.block * FILTER_BLOCK // 8 : (row.block + 1) * FILTER_BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
+    return whole
+
+
+def may_hold(bits: np.ndarray, minimisers: np.ndarray) -> np.ndarray:
+    """Which minimisers a filter may hold; it says so of all it does hold, and of few others."""
+    slots = _slots(minimisers, len(bits) * 8)
+    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).all(axis=0)
+
+
+class _Packer:
+    """Finds the runs of a block of texts that may be repeated, with the words of all their windows."""
+
+    def __init__(self, spark: SparkSession, bits: np.ndarray, size: int, group: int, frequent: np.ndarray):
+        self.bits, self.frequent = spark.sparkContext.broadcast(bits), frequent
+        self.size, self.group = size, group
+
+    def runs(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
+        """(text, first window, minimiser, packed words)."""
+        owner, place, n, least, starts, ends, texts = window_runs(data, offsets, self.size, self.group, self.frequent)
+        kept = np.flatnonzero(may_hold(self.bits.value, least)) if len(least) else []
+        if not len(kept):
+            return
+        owner, place, n, least = owner[kept], place[kept], n[kept], least[kept].view(np.int64)
+        first = texts[owner] + place
+        raw = data.tobytes()
+        spans = zip(owner.tolist(), place.tolist(), least.tolist(), starts[first].tolist(), ends[first + n + self.size - 2].tolist(), strict=True)
+        for text, window, minimiser, begin, end in spans:
+            yield text, window, minimiser, b" ".join(raw[begin:end].split())
 
-def _hash_windows(texts: DataFrame, size: int) -> DataFrame:
-    """(row key, first, h1, h2) of every window in the wanted runs: 128 bits, so unequal windows don't meet."""
 
-    def batch_of(batch: pa.RecordBatch, rows: list[int], firsts: list[int], digests: list[bytes]) -> pa.RecordBatch:
-        keys = [batch.column(k).take(pa.array(rows, pa.int64())) for k in ROW_KEY]
-        h1, h2 = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([*keys, pa.array(firsts, pa.int32()), pa.array(h1.copy()), pa.array(h2.copy())], [*ROW_KEY, "first", "h1", "h2"])
+def _name(packed: bytes) -> bytes:
+    """128 bits that stand for a packed string."""
+    return hashlib.blake2b(packed, digest_size=16).digest()
 
-    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows, firsts, digests = [], [], []
-        for row, run, found in _wanted_runs(batch, size):
-            for k in range(run["n"]):
-                rows.append(row), firsts.append(run["first"] + k)
-                digests.append(hashlib.blake2b(b" ".join(found[k : k + size]), digest_size=16).digest())
-            if len(rows) > CHUNK_WINDOWS:
-                yield batch_of(batch, rows, firsts, digests)
-                rows, firsts, digests = [], [], []
-        if rows:
-            yield batch_of(batch, rows, firsts, digests)
 
-    return texts.mapInArrow(_per_chunk(work), f"{_key_schema(texts)}, first int, h1 long, h2 long")
+def _pack_runs(texts: DataFrame, packer: _Packer) -> DataFrame:
+    """Send runs on their way as (bucket, packed words, copies); a batch sends equal strings once."""
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[tuple[int, bytes]] = Counter()
+            held = 0
+            for _, _, data, offsets in blocks(batch.column("text")):
+                for _, _, bucket, packed in packer.runs(data, offsets):
+                    found[bucket, packed] += 1
+                    held += len(packed)
+                if held > 4 * CHUNK_BYTES:
+                    yield from _packed_batches(found)
+                    found, held = Counter(), 0
+            yield from _packed_batches(found)
 
-def _count_by_hash(windows: DataFrame) -> DataFrame:
-    """(row key, first, mask) of windows that occur elsewhere; equal ones are summed up per task before they meet."""
-    windows = cut(windows)
-    repeated = cut(windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
-    return _join_counts(windows, repeated, ["h1", "h2"]).select(*ROW_KEY, "first", F.lit(1).cast("long").alias("mask"))
+    return texts.select("text").mapInArrow(work, "bucket long, packed binary, copies long")
 
 
-def _packed_batch(batch: pa.RecordBatch, out: list[list]) -> pa.RecordBatch:
-    keys = [batch.column(k).take(pa.array(out[0])) for k in ROW_KEY]
-    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary()]
-    return pa.RecordBatch.from_arrays([*keys, *map(pa.array, out[1:], kinds)], [*ROW_KEY, "first", "n", "bucket", "packed"])
+def _packed_batches(found: Counter[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+    if found:
+        buckets, packed = zip(*found, strict=True)
+        columns = [pa.array(buckets, pa.int64()), pa.array(packed, pa.binary()), pa.array(found.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "packed", "copies"])
 
 
-def repeated_windows(packed: pa.Array, n: np.ndarray, bucket: np.ndarray, size: int) -> np.ndarray:
-    """For each packed run a bit mask of its windows that occur elsewhere, sorted and counted within buckets."""
+def _equal_neighbours(order: np.ndarray, same: np.ndarray, raw: list[bytes]) -> np.ndarray:
+    """Which windows, in sorted order, really equal another one with their hash and bucket."""
+    twice = np.zeros(len(order), bool)
+    at = np.flatnonzero(same)
+    for i in at.tolist():
+        if raw[order[i]] == raw[order[i + 1]]:
+            twice[i] = twice[i + 1] = True
+    # Different words with one hash may stand between equal ones; such a group is counted by its words.
+    for i in at[~twice[at] | ~twice[at + 1]].tolist():
+        first = last = i
+        while first and same[first - 1]:
+            first -= 1
+        while last < len(same) and same[last]:
+            last += 1
+        counts = Counter(raw[j] for j in order[first : last + 1])
+        twice[first : last + 1] = [counts[raw[j]] > 1 for j in order[first : last + 1]]
+    return twice
+
+
+def repeated_windows(packed: list[bytes], copies: np.ndarray, bucket: np.ndarray, size: int) -> np.ndarray:
+    """For each packed run a bit mask of its windows that occur elsewhere, sorted and compared within buckets.
+
+    Strings are different within a bucket; ``copies`` tells how often each occurs.
+    """
     masks = np.zeros(len(packed), np.int64)
-    # Equal runs repeat each other in all their windows; one of them stands for all from here on.
-    coded = packed.dictionary_encode()
-    which = coded.indices.to_numpy()
-    _, one, back, copies = np.unique(np.stack([bucket, which]), axis=1, return_index=True, return_inverse=True, return_counts=True)
-    values = packed.take(pa.array(one))
-    owner, window, hashes = [], [], []
-    for first, _, data, offsets in blocks(values.cast(pa.string())):
+    owner, window, hashes, spans = [], [], [], []
+    for first, _, data, offsets in blocks(pa.array(packed, pa.binary()).cast(pa.string())):
         starts, ends, texts = words(data, offsets)
         found = shingles(word_hashes(data, starts, ends), size)
         counts = np.diff(texts) - size + 1
         run = np.repeat(np.arange(len(counts)), counts)
         place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        owner.append(run + first), window.append(place), hashes.append(found[texts[run] + place])
-    owner, window, hashes = map(np.concatenate, (owner, window, hashes))
-    group = bucket[one][owner]
+        word = texts[run] + place
+        owner.append(run + first), window.append(place), hashes.append(found[word])
+        spans.append(np.stack([starts[word], ends[word + size - 1]]) - offsets[run])
+    owner, window, hashes, spans = (np.concatenate(parts, axis=-1) for parts in (owner, window, hashes, spans))
+    group = bucket[owner]
     order = np.lexsort((hashes, group))
     same = (hashes[order][1:] == hashes[order][:-1]) & (group[order][1:] == group[order][:-1])
+    alike = np.zeros(len(order), bool)
+    alike[1:] |= same
+    alike[:-1] |= same
+    raw = {int(i): packed[owner[i]][spans[0, i] : spans[1, i]] for i in order[alike]}
     twice = np.zeros(len(order), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    twice[order] = _equal_neighbours(order, same, raw)
     twice |= copies[owner] > 1
-    ones = np.zeros(len(one), np.int64)
-    np.bitwise_or.at(ones, owner[twice], np.int64(1) << window[twice])
-    masks[:] = ones[back.reshape(-1)]
+    np.bitwise_or.at(masks, owner[twice], np.int64(1) << window[twice])
     return masks
 
 
-def _count_in_buckets(runs: DataFrame, size: int) -> DataFrame:
-    """(row key, first, mask) of runs with repeated windows; buckets arrive sorted and are compared whole."""
+def _compare_in_buckets(runs: DataFrame, size: int) -> DataFrame:
+    """(name, mask, copies) of packed strings with repeated windows; buckets arrive sorted and are compared whole."""
+
+    def summed(table: pa.Table) -> pa.Table:
+        return table.group_by(["bucket", "packed"]).aggregate([("copies", "sum")]).rename_columns(["bucket", "packed", "copies"]).sort_by("bucket")
 
-    def compare(table: pa.Table) -> pa.RecordBatch | None:
-        table = table.combine_chunks()
-        masks = repeated_windows(table["packed"].combine_chunks(), table["n"].to_numpy(), table["bucket"].to_numpy(), size)
+    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        packed = table["packed"].to_pylist()
+        masks = repeated_windows(packed, table["copies"].to_numpy(), table["bucket"].to_numpy(), size)
         hit = np.flatnonzero(masks)
-        if not len(hit):
-            return None
-        rows = table.select([*ROW_KEY, "first"]).take(pa.array(hit)).append_column("mask", pa.array(masks[hit]))
-        return rows.combine_chunks().to_batches()[0]
+        if len(hit):
+            names = pa.array([_name(packed[i]) for i in hit], pa.binary())
+            yield pa.RecordBatch.from_arrays([names, pa.array(masks[hit]), pa.array(table["copies"].to_numpy()[hit])], ["name", "mask", "copies"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        limit = CHUNK_BYTES
         for batch in batches:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            if sum(x.nbytes for x in held) < CHUNK_BYTES:
+            if sum(x.nbytes for x in held) < limit:
                 continue
-            table = pa.Table.from_batches(held)
+            table = summed(pa.Table.from_batches(held))
             buckets = table["bucket"].to_numpy()
             whole = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on
-            if whole and (result := compare(table.slice(0, whole))) is not None:
-                yield result
-            held = table.slice(whole).to_batches()
-        if held and (result := compare(pa.Table.from_batches(held))) is not None:
-            yield result
+            if whole:
+                yield from compare(table.slice(0, whole))
+            held = table.slice(whole).combine_chunks().to_batches()
+            limit = max(CHUNK_BYTES, 2 * sum(x.nbytes for x in held))
+        if held:
+            yield from compare(summed(pa.Table.from_batches(held)))
+
+    return runs.mapInArrow(run, "name binary, mask long, copies long")
+
+
+def _places(texts: DataFrame, packer: _Packer) -> DataFrame:
+    """(row key, first, name) of all runs that may be repeated."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [
+            (begin + text, window, _name(packed))
+            for begin, _, data, offsets in blocks(batch.column("text"))
+            for text, window, _, packed in packer.runs(data, offsets)
+        ]
+        rows, firsts, names = zip(*found, strict=True) if found else ((), (), ())
+        keys = [batch.column(k).take(pa.array(rows, pa.int64())) for k in ROW_KEY]
+        return pa.RecordBatch.from_arrays([*keys, pa.array(firsts, pa.int32()), pa.array(names, pa.binary())], [*ROW_KEY, "first", "name"])
 
-    return runs.mapInArrow(run, f"{_key_schema(runs)}, first int, mask long")
+    return texts.mapInArrow(per_batch(work), f"{_key_schema(texts)}, first int, name binary")
 
 
 def drop_repeated_passages(
@@ -242,22 +316,19 @@ def drop_repeated_passages(
     Windows are judged on the input, so all copies of a passage go. Words are
     runs without ASCII white space. Returns every row of ``docs`` with the
     remaining words joined by one blank, and two more columns: ``n_words``
-    (before) and ``n_removed``. A text from which nothing is removed loses
+    (before) and ``n_removed``, in place of any that ``docs`` has by these names. A text from which nothing is removed loses
     only its extra white space; a null or empty text comes back as ''.
     """
     rows = keyed(docs, id_col, text_col)
     texts = rows.select(*ROW_KEY, F.coalesce(text_col, F.lit("")).alias("text"))
-    runs = cut(_list_runs(texts, size, group))
-    shared = cut(runs.groupBy("least").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
-    suspects = _join_counts(runs, shared, ["least"])
-    packed = _pack_runs(_wanted_texts(texts, suspects.where(F.col("copies") <= BUCKET_RUNS)), size)
-    repeated = _count_in_buckets(packed.repartition("bucket").sortWithinPartitions("bucket"), size)
-    if not shared.where(F.col("copies") > BUCKET_RUNS).isEmpty():
-        crowded = _wanted_texts(texts, suspects.where(F.col("copies") > BUCKET_RUNS))
-        repeated = repeated.unionByName(_count_by_hash(_hash_windows(crowded, size)))
+    frequent = _frequent_groups(texts, group)
+    shared = cut(_shared_minimisers(texts, size, group, frequent))
+    packer = _Packer(docs.sparkSession, _filter_of(shared), size, group, frequent)
+    packed = _pack_runs(texts, packer)
+    masks = cut(_compare_in_buckets(packed.repartition("bucket").sortWithinPartitions("bucket"), size))
+    repeated = join_counted(_places(texts, packer), masks, "name", "copies")
     # Repeated rows find the same windows; a set holds them once.
-    repeated = repeated.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "mask")).alias("found"))
-    repeated = cut(repeated)
+    repeated = cut(repeated.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "mask")).alias("found")))
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         kept_texts, before, removed = [], [], []

@@ -99,9 +99,10 @@ def resemblance(candidates: list[bytes], landmark: bytes) -> np.ndarray:
     found = np.zeros(len(candidates))
     lengths = np.array([len(word) for word in candidates])
     short, long = np.flatnonzero(lengths <= size), np.flatnonzero(lengths > size)
-    if len(short):
-        whole = np.array([candidates[i] for i in short], dtype=f"S{size}")
-        found[short] = subsequence_kernel(whole.view(np.uint8).reshape(len(whole), -1), landmark)
+    for first in range(0, len(short), WINDOWS):
+        part = short[first : first + WINDOWS]
+        whole = np.array([candidates[i] for i in part], dtype=f"S{size}")
+        found[part] = subsequence_kernel(whole.view(np.uint8).reshape(len(whole), -1), landmark)
     if len(long):
         for owner, pieces in _windows([candidates[i] for i in long], landmark):
             np.maximum.at(found, long[owner], subsequence_kernel(pieces, landmark))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from conftest_texts import prose
 
@@ -51,32 +52,56 @@ def brute_passages(rows, size):
     return sorted(kept)
 
 
-@pytest.mark.parametrize("crowded", [20_000, 1])
-def test_repeated_passages_match_brute_force(make_docs, monkeypatch, crowded):
-    monkeypatch.setattr(substrings, "BUCKET_RUNS", crowded)
-    passage = prose(1000, 60)
+@pytest.mark.parametrize("frequent", [20, 1])
+@pytest.mark.parametrize("size", [35, 100])
+def test_repeated_passages_match_brute_force(make_docs, monkeypatch, frequent, size):
+    monkeypatch.setattr(substrings, "FREQUENT_LEAST", frequent)
+    passage = prose(1000, 60 if size == 35 else 230)
     rows = [(i, f"{prose(i, 30 + i)} {passage if i % 3 else ''} {prose(i + 50, 20)}") for i in range(12)]
     rows += [(20, rows[3][1]), (20, rows[3][1]), (21, "ha " * 90), (22, prose(77, 35)), (23, prose(77, 34)), *ODD]
-    result = drop_repeated_passages(make_docs(rows)).select("n_words", "n_removed", "text").collect()
-    assert sorted(map(tuple, result)) == brute_passages(rows, 35)
+    result = drop_repeated_passages(make_docs(rows), size=size).select("n_words", "n_removed", "text").collect()
+    assert sorted(map(tuple, result)) == brute_passages(rows, size)
 
 
-def test_copies_of_a_frequent_passage_do_not_share_a_bucket(make_docs, monkeypatch):
-    monkeypatch.setattr(substrings, "BUCKET_RUNS", 5)
-    monkeypatch.setattr(substrings, "HOT_LEAST", 20, raising=False)
-    compare, largest = substrings._count_in_buckets, []
+def test_a_frequent_phrase_does_not_fill_a_bucket(make_docs, monkeypatch):
+    compare, largest = substrings._compare_in_buckets, []
 
     def spy(runs, size):
-        largest.append(runs.groupBy("bucket").count().agg({"count": "max"}).first()[0] or 0)
+        largest.append(runs.select("bucket", "packed").distinct().groupBy("bucket").count().agg({"count": "max"}).first()[0])
         return compare(runs, size)
 
-    monkeypatch.setattr(substrings, "_count_in_buckets", spy)
-    rows = [(i, f"{prose(i, 20)} {prose(1000, 50)} {prose(2000 + i % 20, 40)}") for i in range(60)]
+    monkeypatch.setattr(substrings, "_compare_in_buckets", spy)
+    # All texts hold a phrase of 20 words among their own, and a passage of 50.
+    rows = [(i, f"{prose(i, 40)} {prose(999, 20)} {prose(i + 100, 40)} {prose(1000, 50)} {prose(2000 + i % 20, 40)}") for i in range(60)]
     result = drop_repeated_passages(make_docs(rows)).select("n_words", "n_removed", "text").collect()
     assert sorted(map(tuple, result)) == brute_passages(rows, 35)
     assert largest[0] <= 5
 
 
+def twin_words(n):
+    """Two words of letters a and b whose sums of powers are equal modulo 2^64, for any base."""
+    word = "a"
+    while len(word) < n:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_words_made_to_collide_stay_different(make_docs):
+    one, other = twin_words(4096)
+    rows = [(i, f"{prose(5, 40)} {word} {prose(6, 30)}") for i, word in enumerate((one, other))]
+    result = drop_repeated_passages(make_docs(rows)).select("n_words", "n_removed", "text").collect()
+    assert sorted(map(tuple, result)) == brute_passages(rows, 35)
+    groups = similar_groups(make_docs([(1, f"x y z {one}"), (2, f"x y z {other}")])).collect()
+    assert {r.component_id for r in groups} == {1, 2}
+
+
+def test_windows_with_equal_hashes_are_compared_by_their_words(monkeypatch):
+    monkeypatch.setattr(substrings, "shingles", lambda hashes, n: hashes[: max(0, len(hashes) - n + 1)] * np.uint64(0))
+    packed = [b"a b c", b"b c d e", b"a b x", b"q r"]
+    masks = substrings.repeated_windows(packed, np.array([1, 1, 1, 1]), np.array([5, 5, 5, 6]), 2)
+    assert masks.tolist() == [0b11, 0b001, 0b01, 0]
+
+
 def brute_groups(rows, size, percent):
     lower = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
     sets = []
