@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.arrays import blocks, mix, per_batch, shingles, word_hashes, words
+from recordflow.llm.arrays import blocks, per_batch, shingles, word_hashes, words
+from recordflow.llm.filters import bloom_filter, may_hold
 from recordflow.llm.rows import ROW_HASH, ROW_ID, ROW_KEY, cut, join_by_row, keyed, read_table
 from recordflow.operators.join import join_counted
 
@@ -40,13 +41,6 @@ SAMPLE_TEXTS = 10_000
 FREQUENT_LEAST = 20
 FREQUENT_SHARE = 4e-6
 
-# The filter of shared minimisers: bits per minimiser, and its greatest size. A
-# fuller filter lets more windows travel, but loses none.
-FILTER_BITS = 16
-FILTER_SEEDS = (1, 2, 3)
-FILTER_BLOCK = 1 << 20
-FILTER_MOST = 1 << 30
-
 # Packed bytes that one task compares at once.
 CHUNK_BYTES = 1 << 23
 
@@ -117,42 +111,6 @@ def _shared_minimisers(texts: DataFrame, size: int, group: int, frequent: np.nda
     return met.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where("n > 1 OR twice").select("least")
 
 
-def _slots(minimisers: np.ndarray, size: int) -> np.ndarray:
-    """Places of minimisers in a filter of ``size`` bits, a power of two; one row per seed."""
-    return np.stack([mix(minimisers ^ np.uint64(seed << 40)) & np.uint64(size - 1) for seed in FILTER_SEEDS]).astype(np.int64)
-
-
-def _filter_of(minimisers: DataFrame) -> np.ndarray:
-    """A Bloom filter of minimisers as packed bits: built in blocks on the executors, and never larger than ``FILTER_MOST``."""
-    count = max(1, minimisers.count())
-    size = min(FILTER_MOST, max(FILTER_BLOCK, 1 << (FILTER_BITS * count - 1).bit_length()))
-
-    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        slots = np.unique(_slots(batch.column("least").to_numpy().view(np.uint64), size))
-        return pa.RecordBatch.from_arrays([pa.array(slots // FILTER_BLOCK), pa.array((slots % FILTER_BLOCK).astype(np.int32))], ["block", "bit"])
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            block, bit = batch.column("block").to_numpy(), batch.column("bit").to_numpy()
-            for b in np.unique(block).tolist():
-                held.setdefault(b, np.zeros(FILTER_BLOCK, bool))[bit[block == b]] = True
-        for b, bits in held.items():
-            yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([np.packbits(bits).tobytes()])], ["block", "bits"])
-
-    placed = minimisers.mapInArrow(per_batch(place), "block long, bit int").repartition("block")
-    whole = np.zeros(size // 8, np.uint8)
-    for row in placed.mapInArrow(fill, "block long, bits binary").toLocalIterator():
-        whole[row.block * FILTER_BLOCK // 8 : (row.block + 1) * FILTER_BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
-    return whole
-
-
-def may_hold(bits: np.ndarray, minimisers: np.ndarray) -> np.ndarray:
-    """Which minimisers a filter may hold; it says so of all it does hold, and of few others."""
-    slots = _slots(minimisers, len(bits) * 8)
-    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).all(axis=0)
-
-
 class _Packer:
     """Finds the runs of a block of texts that may be repeated, with the words of all their windows."""
 
@@ -323,7 +281,7 @@ def drop_repeated_passages(
     texts = rows.select(*ROW_KEY, F.coalesce(text_col, F.lit("")).alias("text"))
     frequent = _frequent_groups(texts, group)
     shared = cut(_shared_minimisers(texts, size, group, frequent))
-    packer = _Packer(docs.sparkSession, _filter_of(shared), size, group, frequent)
+    packer = _Packer(docs.sparkSession, bloom_filter(shared), size, group, frequent)
     packed = _pack_runs(texts, packer)
     masks = cut(_compare_in_buckets(packed.repartition("bucket").sortWithinPartitions("bucket"), size))
     repeated = join_counted(_places(texts, packer), masks, "name", "copies")
