@@ -4,13 +4,17 @@ Merges are applied from an agenda, best first. Each candidate merge is skipped
 with a fixed probability, decided by a hash of the seed, the row, the word's
 position in its text and the number of the step. So a word's segmentation varies
 from place to place, but one seed always gives the same pieces, on any machine
-and after any retry, and all decode to the same text. Only segmentations without
-a skipped merge are cached; they serve all places where no merge is skipped.
+and after any retry, and all decode to the same text. A segmentation depends only on
+the word and the steps skipped, so those that repeat, with few skipped steps, are
+cached.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
+from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,13 @@ from recordflow.llm.rows import ROW_HASH, read_table
 
 DROPOUT = 0.1
 BLANK = "▁"
-CACHED_WORDS = 300_000
+
+# Segmentations held at once, and skipped steps that a held one may have.
+CACHED = 600_000
+CACHED_SKIPS = 2
+
+# Words above this length keep their agenda in a heap.
+LONG_WORD = 400
 
 # Blanks start a word or stand in runs; no piece crosses from a word to a blank.
 # MARK stands for a blank character of the text itself; it is no valid character.
@@ -35,10 +45,13 @@ GONE = -1
 GROUP_CELLS = 1 << 19
 GROUP_CHARS = 1 << 21
 
+# Tells for some words, by index, whether each skips the merge of a step.
+Skips = Callable[[np.ndarray, int], np.ndarray]
+
 
-def _skips(keys: np.ndarray, step: int, dropout: float) -> np.ndarray:
-    """Whether the merge of this step is skipped, for words with these keys."""
-    drawn = mix(keys ^ mix(np.full(1, step + 1, np.uint64)))
+def _skips(keys: np.ndarray, step: int | np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the merge of this step (one for all, or one each) is skipped, for words with these keys."""
+    drawn = mix(keys ^ mix(np.atleast_1d(step).astype(np.uint64) + np.uint64(1)))
     return (drawn >> np.uint64(32)).astype(np.float64) < dropout * 2**32
 
 
@@ -56,14 +69,14 @@ class PieceEncoder:
         # Every way to make a piece of two others: (left, right) as one key, and the piece by its rank.
         ranks = {i: rank for rank, i in enumerate(sorted(ordinary, key=lambda i: (-model.get_score(i), i)))}
         self.by_rank = np.array([*ranks, 0], np.int64)
-        merges = {
+        self.merges = {
             self.ids[p[:k]] << 32 | self.ids[p[k:]]: ranks[i]
             for p, i in self.ids.items()
             for k in range(1, len(p))
             if p[:k] in self.ids and p[k:] in self.ids
         }
-        self.pairs = np.array(sorted(merges), np.int64)
-        self.pair_ranks = np.array([merges[key] for key in self.pairs.tolist()], np.int64)
+        self.pairs = np.array(sorted(self.merges), np.int64)
+        self.pair_ranks = np.array([self.merges[key] for key in self.pairs.tolist()], np.int64)
         # Each character's piece, or a negative number that tells the character.
         self.characters = -np.arange(0x110000, dtype=np.int64) - 2
         single = [p for p in self.ids if len(p) == 1]
@@ -76,10 +89,16 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Empty the cache: each word's number, and by number its pieces, its merges and whether it has characters that are no piece."""
-        self.known = {MARK: 0}
+        """Empty the cache.
+
+        Words and words with skipped steps have numbers: ``known`` by word,
+        ``skipping`` by the number without the last skipped step and that step.
+        By number: the pieces, the steps taken and the skipped ones.
+        """
+        self.known: dict[str, int] = {MARK: 0}
+        self.skipping: dict[tuple[int, int], int] = {}
         self.pieces = [np.array([self.bytes[b] for b in BLANK.encode()], "<u4").tobytes()]
-        self.steps, self.odd = np.zeros(1, np.int64), np.zeros(1, bool)
+        self.steps, self.skipped = np.zeros(1, np.int64), np.full((1, CACHED_SKIPS), -1)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that two neighbours make, or NEVER."""
@@ -87,7 +106,7 @@ class PieceEncoder:
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
 
-    def _segment(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[list[bytes], np.ndarray]:
+    def _segment(self, words: list[str], skips: Skips) -> tuple[list[bytes], np.ndarray]:
         """Piece ids of words of similar length, and steps taken; each step applies or skips every word's best merge."""
         n, size = len(words), max(map(len, words))
         points = np.array(words, f"U{size + 1}").view(np.uint32).reshape(n, size + 1)
@@ -103,12 +122,9 @@ class PieceEncoder:
             rank = agenda[rows, at]
             rows, at, rank = (x[rank < NEVER] for x in (rows, at, rank))
             steps[rows] += 1
-            if dropout:
-                skipped = _skips(keys[rows], step, dropout)
-                agenda[rows[skipped], at[skipped]] = NEVER
-                r, i, rank = rows[~skipped], at[~skipped], rank[~skipped]
-            else:
-                r, i = rows, at
+            skipped = skips(rows, step)
+            agenda[rows[skipped], at[skipped]] = NEVER
+            r, i, rank = rows[~skipped], at[~skipped], rank[~skipped]
             j = after[r, i]
             k = after[r, j]
             chars[r, i], chars[r, j], agenda[r, j], after[r, i] = self.by_rank[rank], GONE, NEVER, k
@@ -120,39 +136,108 @@ class PieceEncoder:
             r, i, h = r[h >= 0], i[h >= 0], h[h >= 0]
             agenda[r, h] = self._ranks(chars[r, h], chars[r, i])
             step += 1
-        if (chars < GONE).any():  # characters that are no piece are written as bytes
-            return [
-                np.array([x for c in row if c != GONE for x in ([c] if c >= 0 else [self.bytes[b] for b in chr(-c - 2).encode()])], "<u4").tobytes()
-                for row in chars.tolist()
-            ], steps
         left = chars >= 0
         data, ends = chars[left].astype("<u4").tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
-        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], steps
+        pieces = [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        for i in np.flatnonzero((chars < GONE).any(axis=1)).tolist():
+            pieces[i] = self._written(chars[i])
+        return pieces, steps
 
-    def _segment_all(self, words: list[str], odd: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[list[bytes], np.ndarray]:
-        """Piece ids of any words, and steps taken; ``odd`` words have characters that are no piece."""
+    def _written(self, chars: np.ndarray) -> bytes:
+        """Piece ids of a segmented word; characters that are no piece are written as bytes."""
+        ids = [x for c in chars[chars != GONE].tolist() for x in ([c] if c >= 0 else [self.bytes[b] for b in chr(-c - 2).encode()])]
+        return np.array(ids, "<u4").tobytes()
+
+    def _segment_long(self, word: str, skips: Callable[[int], bool]) -> tuple[bytes, int]:
+        """Piece ids of one word, and steps taken, in time that hardly grows faster than its length."""
+        chars = self.characters[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        ranks = [*self._ranks(chars[:-1], chars[1:]).tolist(), int(NEVER)]
+        chars, size, step = chars.tolist(), len(chars), 0
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        agenda = [(rank, at) for at, rank in enumerate(ranks) if rank < NEVER]
+        heapq.heapify(agenda)
+        merges = self.merges
+        while agenda:
+            rank, i = heapq.heappop(agenda)
+            if ranks[i] != rank:  # a neighbour has changed since
+                continue
+            ranks[i], step = int(NEVER), step + 1
+            if skips(step - 1):
+                continue
+            j = after[i]
+            k, h = after[j], before[i]
+            chars[i], chars[j], ranks[j], after[i] = int(self.by_rank[rank]), GONE, int(NEVER), k
+            if k < size:
+                before[k] = i
+            for left, right in ((i, k), (h, i)):
+                if left >= 0 and right < size:
+                    ranks[left] = merges.get(chars[left] << 32 | chars[right], int(NEVER)) if min(chars[left], chars[right]) >= 0 else int(NEVER)
+                    if ranks[left] < NEVER:
+                        heapq.heappush(agenda, (ranks[left], left))
+        return self._written(np.array(chars)), step
+
+    def _segment_all(self, words: list[str], skips: Skips) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of any words, and steps taken."""
         pieces, steps = [b""] * len(words), np.zeros(len(words), np.int64)
         lengths = np.array(list(map(len, words)), np.int64)
-        for group in (np.flatnonzero(~odd), np.flatnonzero(odd)):
-            group = group[np.argsort(lengths[group], kind="stable")]
-            ordered, first = lengths[group], 0
-            while first < len(group):  # at most twice as long as the shortest, and of a bounded size together
-                limit = 2 * int(ordered[first]) + 4
-                end = min(int(np.searchsorted(ordered, limit, side="right")), first + max(1, GROUP_CELLS // limit))
-                part = group[first:end]
-                found, steps[part] = self._segment([words[i] for i in part.tolist()], keys[part], dropout)
-                for i, ids in zip(part.tolist(), found, strict=True):
-                    pieces[i] = ids
-                first = end
+        for i in np.flatnonzero(lengths > LONG_WORD).tolist():
+            pieces[i], steps[i] = self._segment_long(words[i], lambda step, i=i: bool(skips(np.array([i]), step)[0]))
+        order = np.argsort(lengths, kind="stable")
+        order = order[lengths[order] <= LONG_WORD]
+        ordered, first = lengths[order], 0
+        while first < len(order):  # at most twice as long as the shortest, and of a bounded size together
+            limit = 2 * int(ordered[first]) + 4
+            end = min(int(np.searchsorted(ordered, limit, side="right")), first + max(1, GROUP_CELLS // limit))
+            part = order[first:end]
+            found, steps[part] = self._segment([words[i] for i in part.tolist()], lambda rows, step, part=part: skips(part[rows], step))
+            for i, ids in zip(part.tolist(), found, strict=True):
+                pieces[i] = ids
+            first = end
         return pieces, steps
 
-    def _learn(self, words: list[str]) -> None:
-        """Cache the words' segmentations without skipped merges."""
-        odd = np.array([max(w) > "\u0250" and any(c not in self.ids for c in w) for w in words], bool)
-        pieces, steps = self._segment_all(words, odd, np.zeros(len(words), np.uint64), 0.0)
-        self.known.update(zip(words, range(len(self.pieces), len(self.pieces) + len(words)), strict=True))
+    def _learn(self, words: list[str], skipped: np.ndarray) -> range:
+        """Cache the words' segmentations with these skipped steps (-1: none); returns their numbers."""
+        pieces, steps = self._segment_all(words, lambda rows, step: (skipped[rows] == step).any(axis=1))
+        numbers = range(len(self.pieces), len(self.pieces) + len(words))
         self.pieces += pieces
-        self.steps, self.odd = np.concatenate([self.steps, steps]), np.concatenate([self.odd, odd])
+        self.steps, self.skipped = np.concatenate([self.steps, steps]), np.concatenate([self.skipped, skipped])
+        return numbers
+
+    def _vary(self, every: list[str], which: np.ndarray, drawn: np.ndarray, dropout: float) -> list[bytes]:
+        """Piece ids of words, given their numbers (-1: not cached) and the keys that decide what each skips."""
+        which, step = which.copy(), np.zeros(len(every), np.int64)
+        left, direct = np.flatnonzero((which >= 0) & (self.steps[which] > 0)), [np.flatnonzero(which < 0)]
+        for depth in range(CACHED_SKIPS + 1):
+            # Go on to the next skipped step of each word; words without a further one are done.
+            stopped = [left[:0]]
+            while len(left):
+                skipped = _skips(drawn[left], step[left], dropout)
+                stopped.append(left[skipped])
+                left = left[~skipped]
+                step[left] += 1
+                left = left[self.steps[which[left]] > step[left]]
+            left = np.concatenate(stopped)
+            if depth == CACHED_SKIPS:
+                break
+            kinds, first, back, times = np.unique(which[left] << 32 | step[left], return_index=True, return_inverse=True, return_counts=True)
+            keys = list(zip((kinds >> 32).tolist(), (kinds & 0xFFFFFFFF).tolist(), strict=True))
+            new = [i for i in np.flatnonzero(times > 1).tolist() if keys[i] not in self.skipping]
+            at = left[first[new]]
+            skipped = self.skipped[which[at]]
+            skipped[:, depth] = step[at]
+            self.skipping.update(zip([keys[i] for i in new], self._learn([every[i] for i in at.tolist()], skipped), strict=True))
+            found = np.array([self.skipping.get(key, -1) for key in keys], np.int64)[back]
+            direct.append(left[found < 0])
+            left, found = left[found >= 0], found[found >= 0]
+            which[left] = found
+            step[left] += 1
+            left = left[self.steps[found] > step[left]]
+        at = np.concatenate([*direct, left])
+        pieces, keys = [self.pieces[i] for i in which.tolist()], drawn[at]
+        others, _ = self._segment_all([every[i] for i in at.tolist()], lambda rows, step: _skips(keys[rows], step, dropout))
+        for i, ids in zip(at.tolist(), others, strict=True):
+            pieces[i] = ids
+        return pieces
 
     def encode(self, texts: list[str], seed: int = 0, dropout: float = DROPOUT, keys: np.ndarray | None = None) -> list[np.ndarray]:
         """Piece ids of texts; without dropout these are the model's own. An empty text has none.
@@ -161,30 +246,22 @@ class PieceEncoder:
         places in the list, if left out). A blank character of the text itself
         is written as bytes, to tell it from a space.
         """
-        if len(self.known) > CACHED_WORDS:
+        if len(self.pieces) > CACHED:
             self._forget()
         found = [WORDS.findall(BLANK + text.replace(BLANK, MARK).replace(" ", BLANK)) if text else [] for text in texts]
         every = [w for words in found for w in words]
-        self._learn([w for w in dict.fromkeys(every) if w not in self.known])
-        which = np.array([self.known[w] for w in every], np.int64)
-        pieces = [self.pieces[i] for i in which.tolist()]
+        new = [w for w, times in Counter(every).items() if (times > 1 or not dropout) and w not in self.known]
+        self.known.update(zip(new, self._learn(new, np.full((len(new), CACHED_SKIPS), -1)), strict=True))
+        which = np.array([self.known.get(w, -1) for w in every], np.int64)
         sizes = np.array(list(map(len, found)), np.int64)
         ends = np.cumsum(sizes)
         if dropout:
             rows = np.arange(len(texts), dtype=np.uint64) if keys is None else keys
             rows = mix(rows ^ mix(np.full(len(texts), seed % 2**64, np.uint64) + np.uint64(1)))
             places = np.arange(len(every)) - np.repeat(ends - sizes, sizes)
-            drawn = mix(np.repeat(rows, sizes) + places.astype(np.uint64))
-            varied, left, step = np.zeros(len(every), bool), np.flatnonzero(self.steps[which]), 0
-            while len(left):
-                skipped = _skips(drawn[left], step, dropout)
-                varied[left[skipped]] = True
-                step += 1
-                left = left[~skipped & (self.steps[which[left]] > step)]
-            at = np.flatnonzero(varied)
-            others, _ = self._segment_all([every[i] for i in at.tolist()], self.odd[which[at]], drawn[at], dropout)
-            for i, ids in zip(at.tolist(), others, strict=True):
-                pieces[i] = ids
+            pieces = self._vary(every, which, mix(np.repeat(rows, sizes) + places.astype(np.uint64)), dropout)
+        else:
+            pieces = [self.pieces[i] for i in which.tolist()]
         return [np.frombuffer(b"".join(pieces[b - n : b]), "<u4") for n, b in zip(sizes.tolist(), ends.tolist(), strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:

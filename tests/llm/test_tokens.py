@@ -10,6 +10,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from recordflow.llm import fingerprints as fp
+from recordflow.llm import pieces as segmenting
+from recordflow.llm.arrays import mix
 from recordflow.llm.packing import best_fill, pack_documents
 from recordflow.llm.pieces import PieceEncoder, decode_pieces, encode_pieces
 
@@ -70,6 +72,35 @@ def test_a_word_is_segmented_anew_at_each_place(make_docs, tokenizers):
     assert all(len(p) > len(encoder.encode(["understanding " * 50], 1, 0.0)[0]) for _, p in pieces)
 
 
+def merged_step_by_step(model, word, key, dropout):
+    """Pieces of one word: each step takes the best pair left, and skips or merges it."""
+    parts, tried, step = list(word), set(), 0  # a pair once skipped is out until one of its sides changes
+    while True:
+        pairs = [(i, model.piece_to_id(parts[i] + parts[i + 1])) for i in range(len(parts) - 1) if i not in tried]
+        pairs = [(-model.get_score(piece), piece, i) for i, piece in pairs if piece != model.unk_id()]
+        if not pairs:
+            return [model.piece_to_id(part) for part in parts]
+        at = min(pairs)[2]
+        if segmenting._skips(np.array([key]), step, dropout)[0]:
+            tried.add(at)
+        else:
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            tried = {i if i < at else i - 1 for i in tried if i not in (at - 1, at, at + 1)}
+        step += 1
+
+
+def test_skipped_merges_match_a_step_by_step_version(tokenizers, monkeypatch):
+    file = os.path.join(tokenizers, "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=file)
+    text = ("understanding internationalisation of the word " * 40 + "once only").strip()
+    words = ["▁" + word for word in text.split(" ")]
+    keys = mix(mix(np.zeros(1, np.uint64) ^ mix(np.array([6], np.uint64))) + np.arange(len(words), dtype=np.uint64))
+    expected = [x for word, key in zip(words, keys, strict=True) for x in merged_step_by_step(model, word, key, 0.3)]
+    assert PieceEncoder(file).encode([text], 5, 0.3)[0].tolist() == expected
+    monkeypatch.setattr(segmenting, "LONG_WORD", 3)
+    assert PieceEncoder(file).encode([text], 5, 0.3)[0].tolist() == expected
+
+
 def test_without_dropout_pieces_are_the_models_own(tokenizers):
     file = os.path.join(tokenizers, "piece_bpe_32k.model")
     texts = [text for text in [*ODD, prose(3, 300)] if text and "▁" not in text]
