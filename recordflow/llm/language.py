@@ -9,6 +9,7 @@ and the language with the highest share wins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from recordflow.llm.rows import read_table
 GRAM_CHARS = 4
 HASHES = 3
 SLOTS = 1 << 20  # fixed size of the filter, whatever the size of the corpus
-MAX_LANGUAGES = 64
+MASK_BITS = 64  # languages that one mask holds; a slot has as many masks as needed
 
 # Labelled texts to learn from, per language, at most; and how many of a
 # language's texts must hold an n-gram for it to count as one of the language.
@@ -33,13 +34,11 @@ UNKNOWN = "und"
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram hashes of lower-cased letters (runs of others: one blank), their texts, and letters per text."""
-    text = data.tobytes().decode("utf-8")
-    lowered = text.lower()
     points, at = code_points(data, offsets)
-    if len(lowered) == len(text):  # else some letter changes its length; texts keep their case then
-        points = np.frombuffer(lowered.encode("utf-32-le"), np.uint32)
     kinds, inverse = np.unique(points, return_inverse=True)
     letter = np.array([chr(c).isalpha() for c in kinds.tolist()], bool)[inverse]
+    # Each letter by itself, so that no text depends on its neighbours; marks that lower-casing adds are left out.
+    points = np.array([ord(chr(c).lower()[0]) for c in kinds.tolist()], np.uint32)[inverse]
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
     letters = np.bincount(owner[letter], minlength=len(offsets) - 1)
     values = np.where(letter, points, 32)
@@ -59,30 +58,35 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
     return [((hashes + np.uint64(k) * step) % np.uint64(SLOTS)).astype(np.int64) for k in range(HASHES)]
 
 
+def _bit(masks: np.ndarray, i: int) -> np.ndarray:
+    """The bit of language ``i`` in each column of masks."""
+    return (masks[i // MASK_BITS] >> np.uint64(i % MASK_BITS)) & np.uint64(1)
+
+
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``masks[slot]`` has bit ``i`` set if slot is set in the filter of ``languages[i]``."""
+    """``masks[i // 64, slot]`` has bit ``i % 64`` set if slot is set in the filter of ``languages[i]``."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
 
+    @cached_property
     def false_positives(self) -> np.ndarray:
         """Chance per language that an n-gram it doesn't contain seems contained."""
-        fill = [np.mean((self.masks >> np.uint64(i)) & np.uint64(1)) for i in range(len(self.languages))]
-        return np.array(fill) ** HASHES
+        return np.array([np.mean(_bit(self.masks, i)) for i in range(len(self.languages))]) ** HASHES
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Corrected share of each text's n-grams in each language; number of letters per text."""
         hashes, owner, letters = _grams(data, offsets)
-        found = np.full(len(hashes), np.uint64(2**64 - 1))
+        found = np.full((len(self.masks), len(hashes)), np.uint64(2**64 - 1))
         for slots in _slots(hashes):
-            found &= self.masks[slots]
+            found &= self.masks[:, slots]
         n_texts = len(offsets) - 1
         total = np.maximum(1, np.bincount(owner, minlength=n_texts))
-        wrong = self.false_positives()
+        wrong = self.false_positives
         shares = np.zeros((n_texts, len(self.languages)))
         for i in range(len(self.languages)):
-            hits = np.bincount(owner, ((found >> np.uint64(i)) & np.uint64(1)).astype(float), minlength=n_texts)
+            hits = np.bincount(owner, _bit(found, i).astype(float), minlength=n_texts)
             shares[:, i] = np.clip((hits / total - wrong[i]) / max(1e-9, 1 - wrong[i]), 0, 1)
         return shares, letters
 
@@ -93,13 +97,14 @@ def train_language_filter(labelled: DataFrame, text_col: str = "text", lang_col:
     Uses at most about ``train_texts`` texts per language, picked by a hash of
     the text. An n-gram belongs to a language if ``MIN_TEXTS`` of its texts
     hold it and its rate there is at least a tenth of the highest rate in any
-    language, so stray quotations don't count.
+    language, so stray quotations don't count. All languages are learnt; the
+    filter takes 8 MB for each 64 of them.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sizes = {row.lang: row["count"] for row in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    sizes = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageFilter((), np.zeros(SLOTS, np.uint64))
+        return LanguageFilter((), np.zeros((0, SLOTS), np.uint64))
     million = 1_000_000
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(million * min(1, train_texts / sizes[lang])))])
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(million)) < share[F.col("lang")])
@@ -123,15 +128,16 @@ def train_language_filter(labelled: DataFrame, text_col: str = "text", lang_col:
 
     def fill(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, langs = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64), batch.column("lang").to_numpy(zero_copy_only=False)
-        slots = np.unique(np.concatenate([s * MAX_LANGUAGES + langs for s in _slots(grams)]))
+        slots = np.unique(np.concatenate([s * len(languages) + langs for s in _slots(grams)]))
         return pa.RecordBatch.from_arrays([pa.array(slots)], ["slot"])
 
-    # At most SLOTS rows of one 64-bit mask each reach the driver: 16 MB.
+    # For each 64 languages, at most SLOTS rows of one mask reach the driver: 16 MB.
     set_bits = known.mapInArrow(per_batch(fill), "slot long").distinct()
-    slot, mask = F.floor(F.col("slot") / MAX_LANGUAGES).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % MAX_LANGUAGES).cast("int"))
-    table = set_bits.groupBy(slot.alias("at")).agg(F.bit_or(mask).alias("mask")).toArrow()
-    masks = np.zeros(SLOTS, np.uint64)
-    masks[table.column("at").to_numpy()] = table.column("mask").to_numpy().view(np.uint64)
+    slot, lang = F.floor(F.col("slot") / len(languages)).cast("int"), (F.col("slot") % len(languages)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), lang % MASK_BITS)
+    table = set_bits.groupBy(slot.alias("at"), F.floor(lang / MASK_BITS).cast("int").alias("part")).agg(F.bit_or(mask).alias("mask")).toArrow()
+    masks = np.zeros((-(-len(languages) // MASK_BITS), SLOTS), np.uint64)
+    masks[table.column("part").to_numpy(), table.column("at").to_numpy()] = table.column("mask").to_numpy().view(np.uint64)
     return LanguageFilter(languages, masks)
 
 

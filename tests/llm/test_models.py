@@ -2,12 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
 from conftest_texts import prose
 from pyspark.sql import functions as F
 
 from recordflow.llm import quality, toxicity
-from recordflow.llm.language import identify_language, train_language_filter
+from recordflow.llm.language import _grams, identify_language, train_language_filter
 from recordflow.llm.urls import judge_urls
 
 ODD = [(None, None), (900, None), (901, ""), (902, " \n"), (903, "12 !?"), (904, "word " * 4000)]
@@ -30,6 +31,22 @@ def test_languages_of_unseen_texts(make_docs):
     assert identify_language(make_docs(unseen), train_language_filter(train.where("false"))).first().lang_pred == "und"
 
 
+def test_more_languages_than_one_mask_holds(make_docs):
+    # Seventy made-up languages, each with ten letters of its own.
+    texts = [(k, "".join(chr(0x4E00 + 10 * k + (i * i + i // 3) % 10) for i in range(60))) for k in range(70)]
+    model = train_language_filter(make_docs([(3 * k + copy, text + "x" * copy, f"l{k:02}") for k, text in texts for copy in range(3)]))
+    assert {r.doc_id: r.lang_pred for r in identify_language(make_docs(texts), model).collect()} == {k: f"l{k:02}" for k, _ in texts}
+
+
+def test_a_language_does_not_depend_on_neighbours():
+    def grams(*texts):
+        data = [text.encode() for text in texts]
+        hashes, owner, _ = _grams(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        return hashes[owner == 0].tolist()
+
+    assert grams("HELLO WORLD") == grams("HELLO WORLD", "\u0130stanbul") == grams("hello world")
+
+
 def test_insults_are_learnt_and_found_with_gaps(spark, make_docs):
     # "blorkhead" and "snivelnit" are insults made up for this test.
     rows = [(i, f"{prose(i, 20)}. {'you blorkhead' if i % 4 == 0 else 'what a snivelnit' if i % 4 == 1 else 'what a day'}.") for i in range(120)]
