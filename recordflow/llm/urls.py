@@ -71,12 +71,14 @@ def _characters(urls: DataFrame, *keep: str) -> DataFrame:
 
 
 def train_url_model(urls: DataFrame) -> DataFrame:
-    """Log-likelihood ratio of every known gram, (gram, ratio), from rows (host, path, verdict).
-
+    """Log-likelihood ratios, (gram, unseen, ratio), from rows (host, path, verdict).
     A gram is a context of up to ``MAX_ORDER`` characters and the next one.
     Each order is smoothed with the next lower one, weighted by the number of
     different characters seen after the context (Witten-Bell); the lowest
-    order is smoothed with a uniform distribution over 256 characters.
+    order is smoothed with a uniform distribution over 256 characters. Rows
+    with ``unseen`` hold a context and the ratio of the weights with which the
+    models fall back to the next shorter one, for a character that neither has
+    seen there.
     """
     grams = _characters(urls, "verdict").groupBy("verdict", "gram").agg(F.count(F.lit(1)).alias("n"))
     counts = cut(grams.groupBy("gram").pivot("verdict", [ALLOW, BLOCK]).agg(F.sum("n")).na.fill(0))
@@ -94,26 +96,39 @@ def train_url_model(urls: DataFrame) -> DataFrame:
             level = level.withColumns({f"q_{side}": F.lit(1 / 256) for side in (ALLOW, BLOCK)})
         else:
             level = level.join(lower.select(F.col("gram").alias("shorter"), *[F.col(f"p_{s}").alias(f"q_{s}") for s in (ALLOW, BLOCK)]), "shorter")
-        smoothed = {}
+        smoothed, weights = {}, []
         for side in (ALLOW, BLOCK):
             n, kinds, base = F.col(f"n_{side}"), F.col(f"t_{side}"), F.col(f"q_{side}")
             smoothed[f"p_{side}"] = F.when(n > 0, (F.col(side) + kinds * base) / (n + kinds)).otherwise(base)
+            weights.append(F.when(n > 0, kinds / (n + kinds)).otherwise(1.0))
         lower = cut(level.withColumns(smoothed).select("gram", "p_allow", "p_block"))
-        model = lower if model is None else model.unionByName(lower)
-    return model.select("gram", F.log(F.col("p_allow") / F.col("p_block")).alias("ratio"))
+        seen = lower.select("gram", F.lit(False).alias("unseen"), F.log(F.col("p_allow") / F.col("p_block")).alias("ratio"))
+        fallen = sums.select(F.col("context").alias("gram"), F.lit(True).alias("unseen"), F.log(weights[0] / weights[1]).alias("ratio"))
+        model = seen.unionByName(fallen) if model is None else model.unionByName(seen).unionByName(fallen)
+    return cut(model)
 
 
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """Mean log-likelihood ratio per character, (host, path, score); above 0 resembles allowed URLs.
 
-    Each character counts with the longest context that the model knows. The
-    lookup is done once per different gram, not once per character.
+    A character counts with the longest context after which a model has seen
+    it, and with the fallback weights of all longer contexts. The lookup is
+    done once per different gram, not once per character.
     """
     grams = _characters(urls.select("host", "path").distinct(), "host", "path")
     distinct = grams.select("gram").distinct()
-    suffixes = F.array(*[F.substring("gram", -k, k) for k in range(1, MAX_ORDER + 2)])
-    known = distinct.select(F.col("gram").alias("full"), F.explode(suffixes).alias("gram")).join(model, "gram")
-    ratios = known.groupBy("full").agg(F.max_by("ratio", F.char_length("gram")).alias("ratio"))
+    context = F.substring("gram", 1, MAX_ORDER)
+    parts = [F.struct(F.substring("gram", -k, k).alias("gram"), F.lit(False).alias("unseen")) for k in range(1, MAX_ORDER + 2)]
+    parts += [F.struct((F.substring(context, -k, k) if k else F.lit("")).alias("gram"), F.lit(True).alias("unseen")) for k in range(MAX_ORDER + 1)]
+    parts = distinct.select(F.col("gram").alias("full"), F.explode(F.array(*parts)).alias("part")).select("full", "part.*")
+    # Single characters are in very many grams. There are no more of them than Unicode has, so that part of the model is broadcast.
+    short = F.char_length("gram") < 2
+    known = parts.where(short).join(F.broadcast(model.where(short)), ["gram", "unseen"])
+    known = known.unionByName(parts.where(~short).join(model.where(~short), ["gram", "unseen"]))
+    found = known.groupBy("full").agg(F.array_sort(F.collect_list(F.struct(F.char_length("gram").alias("size"), "unseen", "ratio"))).alias("parts"))
+    longest = F.coalesce(F.array_max(F.transform(F.filter("parts", lambda p: ~p["unseen"]), lambda p: p["size"])), F.lit(0))
+    counted = F.filter("parts", lambda p: F.when(p["unseen"], p["size"] >= F.col("longest")).otherwise(p["size"] == F.col("longest")))
+    ratios = found.withColumn("longest", longest).select("full", F.aggregate(counted, F.lit(0.0), lambda total, p: total + p["ratio"]).alias("ratio"))
     looked_up = grams.join(ratios, grams["gram"] == ratios["full"], "left")
     return looked_up.groupBy("host", "path").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("score"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import quality, toxicity
 from recordflow.llm.language import _grams, identify_language, train_language_filter
-from recordflow.llm.urls import judge_urls
+from recordflow.llm.urls import MAX_ORDER, judge_urls, score_urls, train_url_model
 
 ODD = [(None, None), (900, None), (901, ""), (902, " \n"), (903, "12 !?"), (904, "word " * 4000)]
 
@@ -108,6 +108,28 @@ def test_repeated_words_count_every_window(make_docs):
     assert found == {1: (11, 10), 2: (9, 9), 3: (4, 0), 4: (13, 12)}
 
 
+def test_url_scores_are_likelihood_ratios(spark):
+    seen = {"allow": ["good.org/news/a", "good.org/news/b", "fine.org/"], "block": ["bad.net/win/a", "bad.net/spam"]}
+
+    def likelihood(side, context, char):
+        """Probability of a character after a context, smoothed with that after the next shorter one."""
+        shorter = likelihood(side, context[1:], char) if context else 1 / 256
+        padded = ["\x02" * MAX_ORDER + url + "\x03" for url in seen[side]]
+        after = [t[i] for t in padded for i in range(MAX_ORDER, len(t)) if t[i - len(context) : i] == context]
+        return (after.count(char) + len(set(after)) * shorter) / (len(after) + len(set(after))) if after else shorter
+
+    def expected(url):
+        text = "\x02" * MAX_ORDER + url + "\x03"
+        places = [(text[i - MAX_ORDER : i], text[i]) for i in range(MAX_ORDER, len(text))]
+        return sum(math.log(likelihood("allow", *p) / likelihood("block", *p)) for p in places) / len(places)
+
+    rows = [(url, "", side) for side, urls in seen.items() for url in urls]
+    model = train_url_model(spark.createDataFrame(rows, "host string, path string, verdict string"))
+    unseen = ["good.org/spam", "bad.org/zz/ü", "qqq", ""]
+    scored = score_urls(spark.createDataFrame([(url, "") for url in unseen], "host string, path string"), model).collect()
+    assert {r.host: r.score for r in scored} == pytest.approx({url: expected(url) for url in unseen})
+
+
 def test_url_rules_and_odd_urls(spark):
     cases = {
         "http://a.example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
