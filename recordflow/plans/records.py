@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import checksum, decode_text, detect_charset
-from recordflow.operators.join import join_counted
+from recordflow.operators.graph import materialize
+from recordflow.operators.join import join_counted, tasks_for
 from recordflow.operators.tokens import tokens_of_bytes
 from recordflow.plans.archives import pack, stored_records
-from recordflow.session import run_dir
+from recordflow.session import checkpoint_root, run_dir
 from recordflow.sinks.files import describe_files, write_files
 from recordflow.sources.tables import PACKED_FILES, table_path
 
 KEYWORDS = 10
+# Text whose words one task counts.
+TASK_BYTES = 8 << 20
 
 
 def restore_archive_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -59,13 +64,19 @@ def keywords(records: DataFrame, keys: list[str], bytes_col: str = "context", co
     of all records over the records that have it. Ties go to the word that
     comes first in byte order. ``keys`` identify a record.
     """
-    words = records.select(*keys, F.explode(tokens_of_bytes(bytes_col)).alias("word")).where("word != ''")
+    checkpoint_root(records.sparkSession)
+    total, size = records.agg(F.count(F.lit(1)), F.sum(F.octet_length(bytes_col))).first()
+    # Well-packed tables are read in few pieces, each with more words than a task should hold.
+    parts = math.ceil((size or 0) / TASK_BYTES)
+    dealt = records.repartition(parts) if parts > records.rdd.getNumPartitions() else records
+    words = dealt.select(*keys, F.explode(tokens_of_bytes(bytes_col)).alias("word")).where("word != ''")
     places = words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("places"))
-    spread = places.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
-    score = F.round(F.col("places") * F.log(F.lit(float(records.count())) / F.col("holders")), 6)
+    spread = materialize(places.groupBy("word").agg(F.count(F.lit(1)).alias("holders")))
+    score = F.round(F.col("places") * F.log(F.lit(float(total)) / F.col("holders")), 6)
     scored = join_counted(places, spread, "word", "holders").select(*keys, "word", score.alias("score"))
+    together = scored.repartition(tasks_for(records.sparkSession, spread.agg(F.sum("holders")).first()[0]), *keys)
     best = Window.partitionBy(*keys).orderBy(F.desc("score"), "word")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select(*keys, "rank", "word", "score")
+    return together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select(*keys, "rank", "word", "score")
 
 
 def record_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

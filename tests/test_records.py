@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from python_rules import decode, md5, rows, tokens
 from recordflow.functions.paths import safe_relative_path
 from recordflow.functions.text import detect_charset
+from recordflow.operators import join
 from recordflow.operators.join import join_counted
 from recordflow.plans import records
 from recordflow.sinks.guard import OverlappingPathError
@@ -107,6 +108,14 @@ def test_keywords_equal_brute_force(spark, data_dir):
         assert [words[i + 1] for i in range(len(words))] == [(word, pytest.approx(score, abs=2e-6)) for word, score in best]
 
 
+def test_keyword_tasks_grow_with_the_words(spark, monkeypatch):
+    monkeypatch.setattr(join, "SORTED_ROWS_PER_TASK", 10)
+    texts = spark.range(4).select("id", F.array_join(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat_ws("-", "id", i)), " ").cast("binary").alias("context"))
+    found = records.keywords(texts, ["id"])
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == 40
+
+
 def test_counted_join_with_hot_and_rare_keys(spark):
     left = spark.range(1000).select(F.when(F.col("id") < 700, "hot").when(F.col("id") < 710, None).otherwise(F.col("id").cast("string")).alias("k"), "id")
     lookup = left.where("k IS NOT NULL AND id % 2 = 0 OR k = 'hot'").groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.lit("v").alias("value"))
