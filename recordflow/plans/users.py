@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from recordflow.functions.paths import log_day
 from recordflow.operators.aggregate import top_by_count
 from recordflow.operators.encode import indicator
 from recordflow.operators.graph import linked_groups
+from recordflow.operators.join import tasks_for
 from recordflow.plans.enrich import VALID_LINES_SQL, parse_actions, parse_profiles
 from recordflow.session import checkpoint_root, run_dir
 from recordflow.sinks.guard import guard_write
@@ -28,6 +31,15 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_profiles(load_table(spark, data_dir, PROFILE_LINES), "drop")
 
 
+def _dealt(lines: DataFrame, parse: Callable[..., DataFrame], *columns: str) -> DataFrame:
+    """These columns of all valid lines, dealt out so that tasks stay equally large however well the table is packed.
+
+    Counting several distinct values at once keeps an entry in memory for
+    each value and row that a task reads.
+    """
+    return parse(lines, "drop").select(*columns).repartition(tasks_for(lines.sparkSession, lines.count()), *columns)
+
+
 def actions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid action lines per action type, profiled users or not."""
     return _actions(spark, data_dir).groupBy("actionType").agg(F.count(F.lit(1)).alias("lines"))
@@ -48,7 +60,7 @@ def profiles_without_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_with_several_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with two or more valid profile rows, which multiply their enriched records."""
     return (
-        _profiles(spark, data_dir)
+        _dealt(load_table(spark, data_dir, PROFILE_LINES), parse_profiles, "userName", "provience", "gender")
         .groupBy("userName")
         .agg(
             F.count(F.lit(1)).alias("profiles"),
@@ -98,7 +110,8 @@ def gender_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per acting user: lines, distinct actions and addresses, first and last log hour."""
-    return _actions(spark, data_dir).groupBy("userName").agg(
+    actions = _dealt(load_table(spark, data_dir, ACTION_LINES), parse_actions, "userName", "actionType", "ipAddress", "hour")
+    return actions.groupBy("userName").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("actionType").alias("actions"),
         F.count_distinct("ipAddress").alias("addresses"),

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from helpers import ODD, SF_SMALL, duck
-from recordflow.plans import models, users, visits
+from pyspark.sql import functions as F
+from recordflow.operators import join
+from recordflow.plans import enrich, models, users, visits
 from recordflow.plans.users import NON_LINKING_ADDRESSES
 from python_rules import line_fields, rows
 
@@ -120,3 +122,12 @@ def test_province_model_quality(spark, data_dir):
     eval_users = [u for u in actors if u in truth and held_out(u)]
     hits = sum(predicted[u] == truth[u] for u in eval_users)
     assert hits >= 0.7 * len(eval_users)
+
+
+def test_tasks_of_distinct_counts_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(join, "SORTED_ROWS_PER_TASK", 10)
+    # Log lines made up for the test.
+    lines = spark.range(400).select(F.concat_ws("\t", F.concat(F.lit("u"), F.col("id") % 7), F.lit("view"), "id").alias("line"))
+    dealt = users._dealt(lines, enrich.parse_actions, "userName", "ipAddress")
+    assert dealt.rdd.getNumPartitions() == 40
+    assert {(r.userName, r.ipAddress) for r in dealt.collect()} == {(f"u{i % 7}", str(i)) for i in range(400)}
