@@ -135,6 +135,31 @@ def test_groups_match_brute_force_over_all_pairs(make_docs, monkeypatch, frequen
     assert sorted(map(tuple, result)) == brute_groups(rows, 4, 85)
 
 
+def test_many_loosely_linked_variants_match_brute_force(make_docs, monkeypatch):
+    # Small blocks, so that common shingles are compared block by block.
+    for name, value in {"FEW_NODES": 2, "BLOCK_NODES": 8, "NEIGHBOURS": 8, "FREQUENT": 5}.items():
+        monkeypatch.setattr(similar, name, value)
+    base, rng, rows = prose(7, 150).split(), np.random.default_rng(3), []
+    for i in range(50):
+        changed = base[:]
+        for k in rng.choice(150, 3 + i % 3, replace=False):
+            changed[k] = f"new{i}"
+        rows.append((i, " ".join(changed)))
+    assert sorted(map(tuple, similar_groups(make_docs(rows)).collect())) == brute_groups(rows, 4, 85)
+
+
+def test_parity_bits_find_alike_sets_and_join_them_with_few_pairs():
+    rng = np.random.default_rng(1)
+    base = rng.integers(0, 1 << 63, 260).astype(np.uint64)
+    sets = [base[i : 250 + i] for i in range(0, 10, 2)] + [rng.integers(0, 1 << 63, 250).astype(np.uint64), base]
+    bits, sizes, apart = [similar.parity(s) for s in sets], np.array(list(map(len, sets))), np.arange(len(sets))
+    pairs = {frozenset((int(a), int(b))) for x, y in similar.alike_pairs(bits, sizes, apart, 85) for a, b in zip(x, y, strict=True)}
+    assert pairs == {frozenset((a, b)) for a in (0, 1, 2, 3, 4, 6) for b in (0, 1, 2, 3, 4, 6) if a < b}
+    assert len(similar.closest_pairs(bits, sizes, apart, 85)) == 5
+    joined = np.array([0, 0, 0, 1, 1, 2, 1])
+    assert len(similar.closest_pairs(bits, sizes, joined, 85)) == 1
+
+
 def test_one_of_repeated_rows_leaves_the_pipeline_stages(spark, make_docs):
     # Two rows that are the same, two copies without an id, and one id with two texts of which one is a copy.
     rows = [(1, prose(1, 80)), (1, prose(1, 80)), (None, prose(2, 80)), (None, prose(2, 80)), (3, prose(1, 80)), (3, prose(3, 80)), (4, ""), (None, None)]
