@@ -15,6 +15,7 @@ from recordflow.plans.visits import count_visits_by_province
 from recordflow.schemas import USER_ACTION_LOG, WORD_COUNT
 from recordflow.sinks import OverlappingPathError, write_avro, write_key_values
 from recordflow.sources import read_avro, read_files, read_lines, read_tagged
+from recordflow.sources import files as source_files
 from recordflow.operators.tokens import word_counts
 from helpers import SF_SMALL
 
@@ -314,3 +315,21 @@ def test_join_small_same_rows_broadcast_or_not(spark):
     assert "BroadcastExchange" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
     assert broadcast.count() == sum(1 for i in range(200) if i % 7 < 5)
+
+
+def test_local_directories_are_listed_by_tasks(spark, tmp_path, monkeypatch):
+    def on_the_driver(*_):
+        raise AssertionError("listed file by file on the driver")
+
+    monkeypatch.setattr(source_files, "list_directory", on_the_driver)
+    monkeypatch.setattr(source_files, "HELD_BYTES", 4)
+    expected = {}
+    for folder in ("a", "b c"):
+        (tmp_path / folder / "sub").mkdir(parents=True)
+        for name, data in (("x.txt", b"12345"), ("y.txt", b"1"), (".hidden", b"h"), ("empty", b"")):
+            (tmp_path / folder / name).write_bytes(data)
+            expected[str(tmp_path / folder / name)] = (len(data), data)
+        (tmp_path / folder / ".x.txt.crc").write_bytes(b"checksum")
+    rows = read_files(spark, [f"file://{tmp_path}/a", f"{tmp_path}/b c/"]).collect()
+    assert len(rows) == 8
+    assert {r.path: (r.length, bytes(r.content)) for r in rows} == expected
