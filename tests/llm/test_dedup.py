@@ -10,6 +10,7 @@ from conftest_texts import prose
 import corpus_pipeline
 from recordflow.llm import similar, substrings
 from recordflow.llm.lines import drop_repeated_lines
+from recordflow.llm.rows import keyed
 from recordflow.llm.similar import similar_groups
 from recordflow.llm.substrings import drop_repeated_passages
 
@@ -174,3 +175,13 @@ def test_one_of_repeated_rows_leaves_the_pipeline_stages(spark, make_docs):
 def test_empty_tables_give_empty_results(make_docs):
     none = make_docs([(1, "x")]).where("false")
     assert drop_repeated_lines(none).count() == drop_repeated_passages(none).count() == similar_groups(none).count() == 0
+
+
+def test_leading_shingles_are_ordered_when_texts_are_first_read(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    found = similar.shingle_sets(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), 4)[0]
+    often = found[:10]
+    rows = keyed(spark.createDataFrame([(1, text)], "id long, text string"), "id").drop("id")
+    lead = similar._nodes(rows, often, 4, 85).first().lead
+    assert lead == similar.leading(found, often, 85).view(np.int64).tolist()
+    assert not set(lead) & set(often.view(np.int64).tolist())
